@@ -12,7 +12,7 @@ columns they need before calling it (``extract_records`` does that itself).
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,8 +26,9 @@ class FieldSpec:
 
     ``path`` is a list of selectors walked from the record (``scope='record'``) or from
     the page root (``scope='page'``).  ``attr=None`` takes the rendered text,
-    ``attr='href'`` the link resolved against the page URL, any other name the raw
-    attribute value.  A missing element or attribute gives NULL.
+    ``attr='href'`` the link resolved against the page URL, ``attr='tagName'`` the
+    element's tag, any other name the raw attribute value.  A missing element or
+    attribute gives NULL.
     """
 
     name: str
@@ -47,7 +48,6 @@ class RecordSpec:
     container: tuple[str, ...] = ()
     record: str | None = None
     position_column: str = "record_pos"
-    extra: dict = field(default_factory=dict)
 
 
 def _field_value(spec: FieldSpec, record, page_root, base_url):
@@ -57,6 +57,8 @@ def _field_value(spec: FieldSpec, record, page_root, base_url):
         return None
     if spec.attr is None:
         return html_dom.rendered_text(el)
+    if spec.attr == "tagName":
+        return el.tag
     value = el.attrs.get(spec.attr)
     if value is None:
         return None

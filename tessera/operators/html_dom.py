@@ -6,8 +6,8 @@ value.  It is called once per stored page from ``extract.extract_records``; all
 grouping and text cleaning happen in Spark afterwards.
 
 Selectors are deliberately small: ``.class`` (any whitespace-separated class token),
-``#id`` or a tag name.  A path of selectors means "first match, then first match
-inside that".
+``#id``, a tag name, ``tag[attr]`` (tag with that attribute) or a comma-separated list
+of these.  A path of selectors means "first match, then first match inside that".
 """
 
 from __future__ import annotations
@@ -123,6 +123,13 @@ def parse(html: str | None) -> Element:
 
 
 def _matcher(selector: str):
+    if "," in selector:
+        alternatives = [_matcher(part.strip()) for part in selector.split(",")]
+        return lambda el: any(m(el) for m in alternatives)
+    if selector.endswith("]") and "[" in selector:
+        tag, attr = selector[:-1].split("[", 1)
+        tag = tag.lower()
+        return lambda el: (not tag or el.tag == tag) and attr in el.attrs
     if selector.startswith("."):
         name = selector[1:]
         return lambda el: name in el.classes()
@@ -232,13 +239,13 @@ def _pct(text: str, extra: set) -> str:
 def resolve_url(base: str | None, href: str | None) -> str | None:
     """Absolute form of ``href`` against ``base`` in the way a browser's href property
     serialises it (scheme and host lower-cased, default port dropped, non-ASCII in path,
-    query and fragment percent-encoded as UTF-8).  The raw value is returned when it
+    query and fragment percent-encoded as UTF-8).  The trimmed value is returned when it
     cannot be resolved."""
     if href is None:
         return None
-    raw = href
     value = href.strip("\x00\x01\x02\x03\x04\x05\x06\x07\x08\t\n\x0b\x0c\r\x0e\x0f\x10\x11\x12"
                        "\x13\x14\x15\x16\x17\x18\x19\x1a\x1b\x1c\x1d\x1e\x1f ")
+    raw = value
     value = value.replace("\t", "").replace("\n", "").replace("\r", "")
     try:
         base_scheme = urlsplit(base or "").scheme.lower()
