@@ -120,6 +120,20 @@ def _ship_by_value() -> None:
             pass
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound Python, so pages should reach every core.  A large input
+    already arrives in many splits and is left alone; an input with fewer splits than
+    the cluster's parallelism (a few big files) is spread round-robin first."""
+    if pages.isStreaming:
+        return pages
+    try:
+        parallelism = pages.sparkSession.sparkContext.defaultParallelism
+        splits = pages.rdd.getNumPartitions()
+    except Exception:
+        return pages
+    return pages.repartition(parallelism) if splits < parallelism else pages
+
+
 def extract_records(
     pages: DataFrame,
     spec: RecordSpec,
@@ -131,7 +145,7 @@ def extract_records(
     (when records repeat) and one string column per field."""
     keep = list(keep)
     needed = list(dict.fromkeys(keep + [html_col] + ([url_col] if url_col else [])))
-    src = pages.select(*needed)
+    src = _spread(pages.select(*needed))
     out_fields = [src.schema[k] for k in keep]
     if spec.record is not None:
         out_fields.append(T.StructField(spec.position_column, T.IntegerType(), False))
