@@ -253,17 +253,11 @@ def epidemic_key_check(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return repeated_keys(deaths, "deaths").unionByName(repeated_keys(vaccinations, "vaccinations"))
 
 
-# Published views ------------------------------------------------------------------
+# Reporting view contents ----------------------------------------------------------
 
-VIEW_NAMES = (
-    "percent_people_vaccinated", "global_numbers_by_date", "global_total_number",
-    "continent_death_count", "country_infection_rate", "global_infection_rate",
-    "global_death_rate", "hk_infection_rate", "hk_death_rate",
-)
-
-
-def view_definitions(deaths: DataFrame, vaccinations: DataFrame, pattern: str) -> dict[str, DataFrame]:
-    """The nine reporting views: unsorted, rates as percentages."""
+def view_definitions(deaths: DataFrame, vaccinations: DataFrame, pattern: str = "port aster") -> dict[str, DataFrame]:
+    """Contents of the nine reporting views as DataFrames: unsorted, rates as percentages.
+    ``epidemic_views`` publishes the same computations as SQL views by name."""
     return {
         "percent_people_vaccinated": rolling_pairs(deaths, vaccinations),
         "global_numbers_by_date": world_daily_totals(deaths, 100.0),
@@ -277,26 +271,6 @@ def view_definitions(deaths: DataFrame, vaccinations: DataFrame, pattern: str) -
     }
 
 
-def publish_view(definition: DataFrame, name: str) -> DataFrame:
-    """Register a view under ``name`` and return a read of it through that name."""
-    definition.createOrReplaceTempView(name)
-    return definition.sparkSession.table(name)
-
-
-def publish_epidemic_views(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
-                           pattern: str = "port aster") -> DataFrame:
-    """Register the nine views and report how many rows a read of each returns now."""
-    defs = view_definitions(deaths, vaccinations, pattern)
-    counts = None
-    for name in VIEW_NAMES:
-        publish_view(defs[name], name)
-        one = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("view_name"), "row_count"
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
 # Jobs over a data folder ------------------------------------------------------------
 
 def _d(spark, data_dir):
@@ -372,28 +346,3 @@ def staged_vaccinations_job(spark, data_dir, table="staged_vaccinations"):
 
     location = new_work_dir(spark, "staged_vaccinations")
     return stage_vaccinations(spark, *_dv(spark, data_dir), table=table, location=location)
-
-
-def publish_epidemic_views_job(spark, data_dir, pattern="port aster"):
-    return publish_epidemic_views(spark, *_dv(spark, data_dir), pattern=pattern)
-
-
-def _view_job(name):
-    def job(spark, data_dir, pattern="port aster"):
-        defs = view_definitions(*_dv(spark, data_dir), pattern=pattern)
-        return publish_view(defs[name], name)
-
-    job.__name__ = f"view_{name}_job"
-    job.__doc__ = f"Register the {name} view over the tables in ``data_dir`` and read it back."
-    return job
-
-
-view_percent_people_vaccinated_job = _view_job("percent_people_vaccinated")
-view_global_numbers_by_date_job = _view_job("global_numbers_by_date")
-view_global_total_number_job = _view_job("global_total_number")
-view_continent_death_count_job = _view_job("continent_death_count")
-view_country_infection_rate_job = _view_job("country_infection_rate")
-view_global_infection_rate_job = _view_job("global_infection_rate")
-view_global_death_rate_job = _view_job("global_death_rate")
-view_location_infection_rate_job = _view_job("hk_infection_rate")
-view_location_death_rate_job = _view_job("hk_death_rate")

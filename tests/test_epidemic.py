@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows, same_rows
-from tessera.plans import epidemic
+from tessera.plans import epidemic, epidemic_views
 from tessera.plans.reference_sql import reference_sql
 from tessera.sources.tables import SCHEMAS, conform
 
@@ -142,16 +142,42 @@ def test_sorted_outputs_are_sorted(spark, sf001):
 
 
 def test_views_are_readable_by_name(spark, sf001):
-    counts = {r.view_name: r.row_count for r in epidemic.publish_epidemic_views_job(spark, sf001).collect()}
-    assert set(counts) == set(epidemic.VIEW_NAMES)
-    for name in epidemic.VIEW_NAMES:
+    counts = {r.view_name: r.row_count for r in epidemic_views.publish_epidemic_views_job(spark, sf001).collect()}
+    assert set(counts) == set(epidemic_views.VIEW_NAMES)
+    for name in epidemic_views.VIEW_NAMES:
         assert spark.table(name).count() == counts[name]
     assert counts["percent_people_vaccinated"] == epidemic.rolling_vaccinations_job(spark, sf001).count()
     assert counts["global_total_number"] == 1
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_views_equal_dataframe_definitions(spark, folder):
+    from compare import data_dir
+    from tessera.sources.tables import read_table
+
+    path = data_dir(folder)
+    defs = epidemic.view_definitions(read_table(spark, path, "deaths"), read_table(spark, path, "vaccinations"))
+    epidemic_views.register_source_views(spark, path)
+    for name in epidemic_views.VIEW_NAMES:
+        got = [tuple(r) for r in epidemic_views.publish_view(spark, name).collect()]
+        ok, msg = same_rows(got, [tuple(r) for r in defs[name].collect()])
+        assert ok, f"{name}: {msg}"
+
+
+def test_views_show_later_rows(spark, sf001, work_dir):
+    from tessera.sources.tables import read_table
+
+    deaths = read_table(spark, sf001, "deaths")
+    deaths.write.parquet(f"{work_dir}/deaths.parquet")
+    read_table(spark, sf001, "vaccinations").write.parquet(f"{work_dir}/vaccinations.parquet")
+    before = {r.view_name: r.row_count for r in epidemic_views.publish_epidemic_views(spark, work_dir).collect()}
+    deaths.where(F.col("location") == "Port Aster").write.mode("append").parquet(f"{work_dir}/deaths.parquet")
+    assert spark.table("hk_death_rate").count() == 2 * before["hk_death_rate"]
+    assert spark.table("global_death_rate").count() == before["global_death_rate"] + before["hk_death_rate"]
+
+
 def test_view_rates_are_percentages(spark, sf001):
-    view = epidemic.view_global_death_rate_job(spark, sf001)
+    view = epidemic_views.view_global_death_rate_job(spark, sf001)
     plain = epidemic.death_rate_job(spark, sf001)
     a = sorted((r.location, r.date, r.total_deaths, r.death_rate) for r in view.collect() if r.death_rate is not None)
     b = sorted((r.location, r.date, r.total_deaths, r.death_rate * 100) for r in plain.collect() if r.death_rate is not None)
