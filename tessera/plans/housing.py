@@ -13,7 +13,7 @@ Scale notes: filling aggregates one donor address per parcel (map-side combined,
 crowded parcel costs one row per task) and shuffles only the rows that need a fill.
 De-duplication keeps the lowest id per key with a ``min(struct)`` aggregation instead of
 a window, so a key group holding a large share of rows is reduced map-side and never
-lands whole in one task.
+lands whole in one task; numbering the removed copies slices large groups by id range.
 """
 
 from __future__ import annotations
@@ -139,17 +139,41 @@ def deduplicate_sales(df: DataFrame) -> DataFrame:
     return deduplicate(df, DUPLICATE_KEYS, "unique_id")
 
 
-def duplicate_rows(df: DataFrame, keys=DUPLICATE_KEYS, order: str = "unique_id", out: str = "row_num") -> DataFrame:
+def duplicate_rows(df: DataFrame, keys=DUPLICATE_KEYS, order: str = "unique_id", out: str = "row_num",
+                   rows_per_task: int = 1_000_000) -> DataFrame:
     """The rows ``deduplicate`` removes, numbered 2, 3, ... by ``order`` within their key.
 
-    Only keys that occur more than once are numbered, so the window sees the repeated
-    groups alone."""
+    ``order`` must be unique (a record id).  A key group is identified by its lowest
+    ``order`` value and cut into ``ceil(size / rows_per_task)`` slices by ``order`` range;
+    rows are numbered inside their slice and shifted by the sizes of the earlier slices
+    of the group.  So a key holding a large share of the table is numbered by many tasks,
+    while ordinary groups form a single slice.
+    """
     keys = list(keys)
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    cond = [df[k].eqNullSafe(repeated[k]) for k in keys]
-    in_repeated = df.join(repeated, cond, "left_semi")
-    numbered = in_repeated.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
-    return numbered.where(F.col(out) > 1)
+    stats = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+        .where(F.col("_n") > 1)
+    )
+    renamed = stats.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_n", "_lo", "_hi")
+    cond = [df[k].eqNullSafe(renamed[f"_key{i}"]) for i, k in enumerate(keys)]
+    slices = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
+    position = (F.col(order) - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    sliced = (
+        df.join(renamed, cond)
+        .withColumn("_slice", F.least(F.floor(position * slices), slices - F.lit(1)).cast("long"))
+        .select(*df.columns, "_lo", "_slice")
+    )
+    piece = ["_lo", "_slice"]
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*piece).orderBy(order)))
+    earlier = Window.partitionBy("_lo").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*piece).agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+        .select(*piece, "_offset")
+    )
+    numbered = local.join(offsets, piece).withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+    return numbered.where(F.col(out) > 1).select(*df.columns, out)
 
 
 def duplicate_sales(df: DataFrame) -> DataFrame:

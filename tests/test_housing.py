@@ -112,3 +112,20 @@ def test_fill_shuffles_only_rows_needing_a_fill(spark, sf001):
 def test_deduplicate_uses_an_aggregate_not_a_window(spark, sf001):
     plan = housing.deduplicate_sales_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 2, 3, 1000])
+def test_numbering_of_sliced_groups_matches_a_window(spark, rows_per_task):
+    from pyspark.sql import Window
+
+    # Invented rows: one crowded key (with a NULL key column), a few small groups and singles.
+    rows = [dict(unique_id=i * 7 % 101, parcel_id=None, property_address="A", sale_price=1.0) for i in range(40)]
+    rows += [dict(unique_id=200 + i, parcel_id="P", property_address="B" if i % 3 else None, sale_price=2.0)
+             for i in range(9)]
+    rows += [dict(unique_id=300 + i, parcel_id=f"S{i}", property_address="C", sale_price=3.0) for i in range(5)]
+    df = sales(spark, rows)
+    keys = list(housing.DUPLICATE_KEYS)
+    plain = (df.withColumn("row_num", F.row_number().over(Window.partitionBy(*keys).orderBy("unique_id")))
+             .where("row_num > 1"))
+    got = housing.duplicate_rows(df, rows_per_task=rows_per_task)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
