@@ -34,11 +34,18 @@ def with_bucket(df: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> Da
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, asked of the Hadoop file system of its path."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    except AttributeError:
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except AnalysisException:
+            return False
 
 
 def read_stored(spark: SparkSession, path: str, buckets: list[int] | None = None,
