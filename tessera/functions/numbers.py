@@ -38,8 +38,3 @@ def number_text(c: Column | str, dtype: str = "double") -> Column:
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as a double; NULL when either side is NULL or the divisor is 0."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
-
-
-def percent(fraction: Column) -> Column:
-    """Scale a fraction to a percentage after the division, as the published views do."""
-    return fraction * F.lit(100)

@@ -69,8 +69,8 @@ def parts_from_right(c: Column | str, n_parts: int, seps: str = ",.", max_parts:
     """The 1st..n_parts-th dot-separated part counted from the right.
 
     Every character of ``seps`` is a separator.  A missing or empty part is NULL, and
-    when the text has more than ``max_parts`` parts every result is NULL, which is how
-    SQL Server's PARSENAME reads object names.
+    when the text has more than ``max_parts`` parts every result is NULL, the way
+    four-part dotted object names are read.
     """
     s = _col(c)
     unified = s

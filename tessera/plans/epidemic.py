@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import int32_text, number_text, percent, ratio
+from ..functions.numbers import int32_text, number_text, ratio
 from ..sources.tables import read_table
 
 KEY = ["location", "date"]

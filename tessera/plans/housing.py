@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parts_from_right, split_at_first
+from ..operators.skew import salted_join
 from ..sources.tables import read_table
 
 DUPLICATE_KEYS = ("parcel_id", "property_address", "sale_price", "sale_date", "legal_reference")
@@ -65,11 +66,10 @@ def fill_property_address(df: DataFrame, key: str = "parcel_id", col: str = "pro
 
 
 def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique_id",
-                    col: str = "property_address") -> DataFrame:
+                    col: str = "property_address", rows_per_task: int = 1_000_000) -> DataFrame:
     """Every (sale lacking an address, other sale of the same parcel) pair, as a preview of
-    the fill.  The output is pairwise by definition (k x (n-1) rows per parcel); the join
-    is an equi-join on the parcel, and adaptive execution splits a crowded parcel's
-    partition across tasks."""
+    the fill.  The output is pairwise by definition (k x (n-1) rows per parcel); a parcel
+    with more than ``rows_per_task`` sales is spread over several tasks by a salted join."""
     a = df.where(F.col(col).isNull() & F.col(key).isNotNull()).select(
         F.col(id_col), F.col(key), F.col(col)
     )
@@ -77,7 +77,7 @@ def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique
         F.col(key), F.col(id_col).alias("donor_unique_id"), F.col(col).alias("donor_address")
     )
     return (
-        a.join(b, key)
+        salted_join(a, b, key, spread_by="donor_unique_id", rows_per_task=rows_per_task)
         .where(F.col(id_col) != F.col("donor_unique_id"))
         .select(id_col, key, col, "donor_unique_id", "donor_address",
                 F.coalesce(F.col(col), F.col("donor_address")).alias("filled_address"))

@@ -129,3 +129,28 @@ def test_numbering_of_sliced_groups_matches_a_window(spark, rows_per_task):
              .where("row_num > 1"))
     got = housing.duplicate_rows(df, rows_per_task=rows_per_task)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 50, 10**9])
+def test_salted_fill_candidates_match_the_plain_pairs(spark, rows_per_task):
+    df = read_table(spark, data_dir("odd"), "housing")
+    plain = duckdb_rows(reference_sql("fill_candidates"), data_dir("odd"))
+    got = [tuple(r) for r in housing.fill_candidates(df, rows_per_task=rows_per_task).collect()]
+    ok, msg = same_rows(got, plain)
+    assert ok, msg
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from tessera.operators.skew import salted_join
+
+    # Invented rows: key 'hot' has 1000 rows on the big side, three on the small side.
+    big = spark.createDataFrame([("hot" if i < 1000 else f"k{i}", i) for i in range(1100)], "k string, b long")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("hot", 3), ("k1050", 4), ("none", 5)], "k string, a long")
+    joined = salted_join(small, big, "k", spread_by="b", rows_per_task=100)
+    assert joined.count() == 3 * 1000 + 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r[1] for r in per_task) < 3 * 1000
