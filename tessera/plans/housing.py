@@ -85,17 +85,23 @@ def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique
 
 
 def split_property_address(df: DataFrame, col: str = "property_address",
-                           out: tuple[str, str] = ("property_split_address", "property_split_city")) -> DataFrame:
-    """Street part before the first comma and city after it, untrimmed."""
+                           out: tuple[str, str] = ("property_split_address", "property_split_city"),
+                           trim: bool = False) -> DataFrame:
+    """Street part before the first comma and city after it, untrimmed (the city keeps its
+    leading space) unless ``trim=True``."""
     street, city = split_at_first(col, ",")
+    if trim:
+        street, city = F.trim(street), F.trim(city)
     return df.withColumns({out[0]: street, out[1]: city})
 
 
 def split_owner_address(df: DataFrame, col: str = "owner_address",
-                        out: tuple[str, str, str] = ("owner_split_address", "owner_split_city", "owner_split_state")) -> DataFrame:
+                        out: tuple[str, str, str] = ("owner_split_address", "owner_split_city", "owner_split_state"),
+                        commas_only: bool = False) -> DataFrame:
     """Street, city and state as parts 3, 2 and 1 from the right; commas and full stops both
-    separate, empty parts are NULL and more than four parts make all three NULL."""
-    state, city, street = parts_from_right(col, 3, seps=",.", max_parts=4)
+    separate, empty parts are NULL and more than four parts make all three NULL.  With
+    ``commas_only=True`` full stops stay inside the parts (``1 ST. ANN RD`` stays whole)."""
+    state, city, street = parts_from_right(col, 3, seps="," if commas_only else ",.", max_parts=4)
     return df.withColumns({out[0]: street, out[1]: city, out[2]: state})
 
 

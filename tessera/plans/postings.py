@@ -107,7 +107,10 @@ def search_urls(searches: DataFrame, template: str = SEARCH_URL_TEMPLATE,
 
 # Result pages -----------------------------------------------------------------------
 
-def card_spec(sel: BoardSelectors = DEFAULT) -> RecordSpec:
+def card_spec(sel: BoardSelectors = DEFAULT, per_card: bool = False) -> RecordSpec:
+    """Card fields.  The posting age is read from the page's first age element, so all
+    cards of a page share it; ``per_card=True`` reads each card's own age instead."""
+    age_scope = "record" if per_card else "page"
     return RecordSpec(
         container=(sel.results,),
         record=sel.card,
@@ -118,16 +121,16 @@ def card_spec(sel: BoardSelectors = DEFAULT) -> RecordSpec:
             FieldSpec("job_id", (sel.title, sel.link), attr="id"),
             FieldSpec("company_name", (sel.company,)),
             FieldSpec("location_text", (sel.location,)),
-            FieldSpec("age_text", (sel.age,), scope="page"),
-            FieldSpec("age_label", (sel.age, sel.age_label), scope="page"),
+            FieldSpec("age_text", (sel.age,), scope=age_scope),
+            FieldSpec("age_label", (sel.age, sel.age_label), scope=age_scope),
         ),
     )
 
 
 def extract_cards(result_pages: DataFrame, sel: BoardSelectors = DEFAULT,
-                  keep=("page_id",)) -> DataFrame:
+                  keep=("page_id",), per_card: bool = False) -> DataFrame:
     """Raw fields of every job card inside the result list, in document order."""
-    return extract_records(result_pages, card_spec(sel), keep=keep)
+    return extract_records(result_pages, card_spec(sel, per_card), keep=keep)
 
 
 def work_mode_columns(location_text: str = "location_text") -> dict:
@@ -164,17 +167,17 @@ def clean_post_date(result_pages: DataFrame, sel: BoardSelectors = DEFAULT) -> D
 
 
 def listing_rows(result_pages: DataFrame, sel: BoardSelectors = DEFAULT,
-                 keep=("page_id",)) -> DataFrame:
+                 keep=("page_id",), per_card: bool = False) -> DataFrame:
     """Card rows with the seven listing columns plus the ``keep`` page columns and card_pos."""
-    cards = extract_cards(result_pages, sel, keep=keep)
+    cards = extract_cards(result_pages, sel, keep=keep, per_card=per_card)
     return cards.withColumns(work_mode_columns()).withColumn("job_post_date", post_date()).select(
         *keep, "card_pos", *LISTING_COLUMNS
     )
 
 
-def job_listings(result_pages: DataFrame, sel: BoardSelectors = DEFAULT) -> DataFrame:
+def job_listings(result_pages: DataFrame, sel: BoardSelectors = DEFAULT, per_card: bool = False) -> DataFrame:
     """The listings table: one row per job card, repeats across pages kept."""
-    return listing_rows(result_pages, sel).select(*LISTING_COLUMNS)
+    return listing_rows(result_pages, sel, per_card=per_card).select(*LISTING_COLUMNS)
 
 
 def work_mode_counts(result_pages: DataFrame, sel: BoardSelectors = DEFAULT) -> DataFrame:
@@ -340,11 +343,12 @@ def read_csv(spark: SparkSession, path: str, headers) -> DataFrame:
 
 
 def export_job_tables(spark: SparkSession, result_pages: DataFrame, detail_pages: DataFrame, out_dir: str,
-                      sel: BoardSelectors = DEFAULT) -> DataFrame:
-    """Append the listings and details of all stored pages to ``out_dir``/job_lst and
-    ``out_dir``/job_details_list, and report how many rows each received."""
-    n_listings = append_csv(job_listings(result_pages, sel), f"{out_dir}/job_lst", LISTING_HEADERS)
-    n_details = append_csv(job_details(detail_pages, sel), f"{out_dir}/job_details_list", DETAIL_HEADERS)
+                      sel: BoardSelectors = DEFAULT, mode: str = "append") -> DataFrame:
+    """Append (or with ``mode='overwrite'`` replace) the listings and details of all stored
+    pages in ``out_dir``/job_lst and ``out_dir``/job_details_list, and report how many
+    rows each received."""
+    n_listings = append_csv(job_listings(result_pages, sel), f"{out_dir}/job_lst", LISTING_HEADERS, mode)
+    n_details = append_csv(job_details(detail_pages, sel), f"{out_dir}/job_details_list", DETAIL_HEADERS, mode)
     return spark.createDataFrame(
         [("job_lst", n_listings), ("job_details_list", n_details)], "output_name string, rows_appended bigint"
     )

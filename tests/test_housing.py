@@ -154,3 +154,11 @@ def test_salted_join_spreads_a_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(r[1] for r in per_task) < 3 * 1000
+
+
+def test_opt_in_address_variants(spark):
+    df = sales(spark, [dict(unique_id=1, property_address="1 Elm St, Alton", owner_address="1 ST. ANN RD, ALTON, TN")])
+    trimmed = housing.split_property_address(df, trim=True).first()
+    assert (trimmed.property_split_address, trimmed.property_split_city) == ("1 Elm St", "Alton")
+    whole = housing.split_owner_address(df, commas_only=True).first()
+    assert (whole.owner_split_address, whole.owner_split_city, whole.owner_split_state) == ("1 ST. ANN RD", " ALTON", " TN")

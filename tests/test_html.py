@@ -177,3 +177,16 @@ def test_links_and_headings(spark):
                      (2, "https://other.example/%C3%A9"), (3, "https://site.example/unclosed")]
     heads = [(r.heading_pos, r.level, r.text) for r in web.page_headings(df).orderBy("heading_pos").collect()]
     assert heads == [(0, 1, "Title & more"), (1, 2, "Sub\nline")]
+
+
+def test_per_card_age_option(spark):
+    # Invented page: each card carries its own age element.
+    card = ('<div class="job_seen_beacon"><h2 class="jobTitle"><a id="job_{i}" href="/j{i}">T</a></h2>'
+            '<span class="css-qvloho"><span class="css-10pe3me">Posted</span>Posted {i} days ago</span></div>')
+    page = '<div id="mosaic-jobResults">' + "".join(card.format(i=i) for i in (1, 2, 3)) + "</div>"
+    df = spark.createDataFrame([(1, 1, "https://x.example/", page, None)],
+                               "page_id bigint, search_id bigint, url string, html string, fetched_at timestamp_ntz")
+    shared = [r.job_post_date for r in postings.job_listings(df).collect()]
+    own = sorted(r.job_post_date for r in postings.job_listings(df, per_card=True).collect())
+    assert shared == ["1 days"] * 3
+    assert own == ["1 days", "2 days", "3 days"]
