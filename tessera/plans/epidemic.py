@@ -115,6 +115,25 @@ def continent_death_count(deaths: DataFrame) -> DataFrame:
     return continent_death_counts(deaths).orderBy(F.desc_nulls_last("total_death_count"), "continent")
 
 
+def continent_deaths_per_population(deaths: DataFrame) -> DataFrame:
+    """Per continent, cumulative deaths relative to population.
+
+    Each real location contributes its largest cumulative death count (strict integer
+    reading) and its largest population; a continent sums both over its locations that
+    have both, and divides.  Sorted by the share, highest first."""
+    per_location = _real(deaths).groupBy("continent", "location").agg(
+        F.max(int32_text("total_deaths")).cast("bigint").alias("deaths"),
+        F.max("population").alias("population"),
+    ).where(F.col("deaths").isNotNull() & F.col("population").isNotNull())
+    return (
+        per_location.groupBy("continent")
+        .agg(F.count(F.lit(1)).alias("locations"), F.sum("deaths").alias("total_deaths"),
+             F.sum("population").alias("population"))
+        .withColumn("deaths_per_population", ratio("total_deaths", "population"))
+        .orderBy(F.desc_nulls_last("deaths_per_population"), "continent")
+    )
+
+
 def _world_measures(scale: float) -> list:
     cases = F.sum("new_cases")
     died = F.sum(int32_text("new_deaths")).cast("bigint")
@@ -317,6 +336,10 @@ def continent_death_count_job(spark, data_dir):
     return continent_death_count(_d(spark, data_dir))
 
 
+def continent_deaths_per_population_job(spark, data_dir):
+    return continent_deaths_per_population(_d(spark, data_dir))
+
+
 def daily_totals_job(spark, data_dir):
     return daily_totals(_d(spark, data_dir))
 

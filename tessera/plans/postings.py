@@ -269,6 +269,36 @@ def postings_joined(result_pages: DataFrame, detail_pages: DataFrame, sel: Board
     )
 
 
+# Salary figures ---------------------------------------------------------------------
+
+# A dollar amount: digits with thousands commas and optional cents.
+DOLLAR_AMOUNT = r"\$([0-9][0-9,]*(?:\.[0-9]+)?)"
+# The pay period named after the amount ("an hour", "a year", "per month", ...).
+PAY_PERIOD = r"(?i)\b(?:an?|per)\s+(hour|day|week|month|year)\b"
+
+
+def salary_figures(df: DataFrame, col: str = "salary") -> DataFrame:
+    """Numeric bounds and pay period of a salary text: '$26 - $31 an hour' gives 26, 31,
+    'hour'; 'Up to $80,000 a year' has no minimum; 'From $52 an hour' has no maximum; a
+    single amount is both bounds.  Text without an amount gives NULLs."""
+    amounts = F.transform(F.regexp_extract_all(F.col(col), F.lit(DOLLAR_AMOUNT), 1),
+                          lambda a: F.replace(a, F.lit(","), F.lit("")).try_cast("double"))
+    first, second = F.try_element_at(amounts, F.lit(1)), F.try_element_at(amounts, F.lit(2))
+    text = F.lower(F.ltrim(F.col(col)))
+    up_to, from_ = text.startswith("up to"), text.startswith("from")
+    return df.withColumns({
+        "salary_min": F.when(up_to, F.lit(None).cast("double")).otherwise(first),
+        "salary_max": F.when(from_, F.lit(None).cast("double")).otherwise(F.coalesce(second, first)),
+        "pay_period": F.nullif(F.lower(F.regexp_extract(F.col(col), PAY_PERIOD, 1)), F.lit("")),
+    })
+
+
+def salary_ranges(detail_pages: DataFrame, sel: BoardSelectors = DEFAULT) -> DataFrame:
+    """Per opened job: the salary text and its numeric bounds and pay period."""
+    details = extract_details(detail_pages, sel).select("job_id", "page_id", "salary")
+    return salary_figures(details)
+
+
 # Coverage and rollups ---------------------------------------------------------------
 
 def _card_ids(result_pages: DataFrame, sel: BoardSelectors) -> DataFrame:
@@ -385,6 +415,10 @@ def work_mode_counts_job(spark, data_dir):
     return work_mode_counts(read_table(spark, data_dir, "result_pages"))
 
 
+def salary_ranges_job(spark, data_dir):
+    return salary_ranges(read_table(spark, data_dir, "detail_pages"))
+
+
 def listings_dedup_job(spark, data_dir):
     return listings_dedup(read_table(spark, data_dir, "result_pages"))
 

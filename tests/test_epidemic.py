@@ -14,7 +14,7 @@ EPIDEMIC_SQL = [
     "country_deaths", "country_vaccinations", "case_series", "infection_rate", "death_rate",
     "location_infection_rate", "location_death_rate", "peak_infection", "continent_death_count",
     "daily_totals", "global_totals", "vaccination_rate", "rolling_vaccinations",
-    "latest_vaccination_coverage", "epidemic_key_check",
+    "latest_vaccination_coverage", "epidemic_key_check", "continent_deaths_per_population",
 ]
 
 

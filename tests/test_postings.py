@@ -150,3 +150,35 @@ def test_csv_export_round_trip(spark, work_dir):
         assert first[name] == sum(expected.values())
         header_line = spark.read.text(f"{work_dir}/{name}").first()[0]
         assert header_line.split(",")[0] == headers[0]
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("$26 - $31 an hour", (26.0, 31.0, "hour")),
+    ("$42,000–$51,000 a year", (42000.0, 51000.0, "year")),
+    ("Up to $80,000 a year", (None, 80000.0, "year")),
+    ("From $52 an hour", (52.0, None, "hour")),
+    ("$47.50 an hour", (47.5, 47.5, "hour")),
+    ("$3,000 per Month", (3000.0, 3000.0, "month")),
+    ("Competitive", (None, None, None)),
+    (None, (None, None, None)),
+])
+def test_salary_figures(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "salary string")
+    row = postings.salary_figures(df).first()
+    assert (row.salary_min, row.salary_max, row.pay_period) == expected
+
+
+def test_salary_ranges_match_python(spark, details):
+    def parse(s):
+        if s is None:
+            return (None, None, None)
+        nums = [float(x.replace(",", "")) for x in re.findall(r"\$([0-9][0-9,]*(?:\.[0-9]+)?)", s)]
+        low = s.lstrip().lower()
+        first = nums[0] if nums else None
+        second = nums[1] if len(nums) > 1 else first
+        period = re.search(r"\b(?:an?|per)\s+(hour|day|week|month|year)\b", s, re.I)
+        return (None if low.startswith("up to") else first, None if low.startswith("from") else second,
+                period.group(1).lower() if period else None)
+
+    for r in postings.salary_ranges(details).collect():
+        assert (r.salary_min, r.salary_max, r.pay_period) == parse(r.salary), r.salary
