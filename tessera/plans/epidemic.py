@@ -134,6 +134,33 @@ def continent_deaths_per_population(deaths: DataFrame) -> DataFrame:
     )
 
 
+def weekly_case_growth(deaths: DataFrame) -> DataFrame:
+    """Per real location and calendar week (weeks start on Monday): the number of reports,
+    new cases summed over them, the sum of the week just before and the week-over-week
+    growth (change over the previous sum).  The previous sum is NULL when the location
+    has no reports in the week just before; growth is NULL when that sum is NULL or 0.
+    Reports without a date belong to no week and are left out.  Sorted by location and week.
+
+    The weekly sums are combined map-side; the look-back then runs on one row per
+    (location, week), so a location holding a large share of the reports costs only as
+    many rows as it has weeks.
+    """
+    week = F.date_trunc("week", "date").cast("date").alias("week_start")
+    weekly = (
+        _real(deaths).where(F.col("date").isNotNull())
+        .groupBy("location", week)
+        .agg(F.count(F.lit(1)).alias("reports"), F.sum("new_cases").alias("new_cases"))
+    )
+    back = Window.partitionBy("location").orderBy("week_start")
+    adjacent = F.lag("week_start").over(back) == F.date_sub("week_start", 7)
+    previous = F.when(adjacent, F.lag("new_cases").over(back))
+    return (
+        weekly.withColumn("previous_week_cases", previous)
+        .withColumn("growth", ratio(F.col("new_cases") - F.col("previous_week_cases"), "previous_week_cases"))
+        .orderBy(F.asc_nulls_first("location"), "week_start")
+    )
+
+
 def _world_measures(scale: float) -> list:
     cases = F.sum("new_cases")
     died = F.sum(int32_text("new_deaths")).cast("bigint")
@@ -340,6 +367,10 @@ def continent_deaths_per_population_job(spark, data_dir):
     return continent_deaths_per_population(_d(spark, data_dir))
 
 
+def weekly_case_growth_job(spark, data_dir):
+    return weekly_case_growth(_d(spark, data_dir))
+
+
 def daily_totals_job(spark, data_dir):
     return daily_totals(_d(spark, data_dir))
 

@@ -203,6 +203,36 @@ def clean_housing(df: DataFrame) -> DataFrame:
     )
 
 
+def parcel_sale_history(clean: DataFrame) -> DataFrame:
+    """Per parcel of the cleaned sales: the number of sales, the first and last sale day,
+    the price of the first and of the last sale (sales on the same day ordered by record
+    id) and the change from the first price to the last.  Sales without a day count
+    towards the number but are neither first nor last; sales without a parcel are left
+    out.  Sorted by parcel.
+
+    First and last are picked with ``min``/``max`` of a (day, id, price) struct, which
+    Spark combines map-side, so a parcel holding a large share of the sales is reduced
+    in every task before the shuffle instead of being ordered in one.
+    """
+    dated = F.when(
+        F.col("sale_date_converted").isNotNull(),
+        F.struct("sale_date_converted", "unique_id", "sale_price"),
+    )
+    per_parcel = (
+        clean.where(F.col("parcel_id").isNotNull())
+        .groupBy("parcel_id")
+        .agg(F.count(F.lit(1)).alias("sales"), F.min(dated).alias("_first"), F.max(dated).alias("_last"))
+    )
+    return per_parcel.select(
+        "parcel_id", "sales",
+        F.col("_first.sale_date_converted").alias("first_sale_date"),
+        F.col("_last.sale_date_converted").alias("last_sale_date"),
+        F.col("_first.sale_price").alias("first_price"),
+        F.col("_last.sale_price").alias("last_price"),
+        (F.col("_last.sale_price") - F.col("_first.sale_price")).alias("price_change"),
+    ).orderBy("parcel_id")
+
+
 # Jobs over a data folder ------------------------------------------------------------
 
 def _h(spark, data_dir):
@@ -257,6 +287,10 @@ def drop_unused_columns_job(spark, data_dir):
     return drop_unused_columns(_h(spark, data_dir))
 
 
+def parcel_sale_history_job(spark, data_dir):
+    return parcel_sale_history(clean_housing(_h(spark, data_dir)))
+
+
 def clean_housing_job(spark, data_dir, output: str | None = None):
     """Clean the housing table into a new location and read the result back."""
     from ..session import new_work_dir

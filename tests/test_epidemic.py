@@ -14,7 +14,7 @@ EPIDEMIC_SQL = [
     "country_deaths", "country_vaccinations", "case_series", "infection_rate", "death_rate",
     "location_infection_rate", "location_death_rate", "peak_infection", "continent_death_count",
     "daily_totals", "global_totals", "vaccination_rate", "rolling_vaccinations",
-    "latest_vaccination_coverage", "epidemic_key_check", "continent_deaths_per_population",
+    "latest_vaccination_coverage", "epidemic_key_check", "continent_deaths_per_population", "weekly_case_growth",
 ]
 
 
@@ -203,3 +203,26 @@ def test_conform_trims_names_and_casts(spark):
 def test_world_filter_reaches_the_scan(spark, sf001):
     plan = epidemic.country_deaths_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(continent)" in plan
+
+
+def test_weekly_growth_hand_case(spark):
+    # 2021-01-04 is a Monday; the week of 2021-01-18 has no reports.
+    deaths = deaths_df(spark, [
+        dict(continent="Asia", location="L", date=dt.date(2021, 1, 4), new_cases=10.0),
+        dict(continent="Asia", location="L", date=dt.date(2021, 1, 10), new_cases=10.0),
+        dict(continent="Asia", location="L", date=dt.date(2021, 1, 11), new_cases=30.0),
+        dict(continent="Asia", location="L", date=dt.date(2021, 1, 25), new_cases=5.0),
+        dict(continent="Asia", location="L", date=dt.date(2021, 2, 1), new_cases=0.0),
+        dict(continent="Asia", location="L", date=dt.date(2021, 2, 8), new_cases=4.0),
+        dict(continent="Asia", location="L", date=None, new_cases=99.0),
+        dict(continent=None, location="World", date=dt.date(2021, 1, 4), new_cases=1.0),
+    ])
+    rows = [(r.week_start.isoformat(), r.reports, r.new_cases, r.previous_week_cases, r.growth)
+            for r in epidemic.weekly_case_growth(deaths).collect()]
+    assert rows == [
+        ("2021-01-04", 2, 20.0, None, None),
+        ("2021-01-11", 1, 30.0, 20.0, 0.5),
+        ("2021-01-25", 1, 5.0, None, None),
+        ("2021-02-01", 1, 0.0, 5.0, -1.0),
+        ("2021-02-08", 1, 4.0, 0.0, None),
+    ]

@@ -13,7 +13,7 @@ from tessera.sources.tables import SCHEMAS, read_table
 HOUSING_SQL = [
     "standardize_sale_date", "sales_by_parcel", "fill_candidates", "fill_property_address",
     "split_property_address", "split_owner_address", "sold_as_vacant_counts", "recode_sold_as_vacant",
-    "recoded_vacant_counts", "deduplicate_sales", "duplicate_sales", "drop_unused_columns", "clean_housing",
+    "recoded_vacant_counts", "deduplicate_sales", "duplicate_sales", "drop_unused_columns", "clean_housing", "parcel_sale_history",
 ]
 
 
@@ -162,3 +162,23 @@ def test_opt_in_address_variants(spark):
     assert (trimmed.property_split_address, trimmed.property_split_city) == ("1 Elm St", "Alton")
     whole = housing.split_owner_address(df, commas_only=True).first()
     assert (whole.owner_split_address, whole.owner_split_city, whole.owner_split_state) == ("1 ST. ANN RD", " ALTON", " TN")
+
+
+def test_parcel_sale_history_hand_case(spark):
+    spec = [
+        (1, "A", "1 Elm St, Alton", dt.datetime(2019, 3, 1), 100.0, "L1"),
+        (2, "A", "1 Elm St, Alton", dt.datetime(2021, 6, 1), 250.0, "L2"),
+        (3, "A", "1 Elm St, Alton", dt.datetime(2021, 6, 1, 15), 300.0, "L3"),
+        (4, "A", "1 Elm St, Alton", None, 999.0, "L4"),
+        (5, "A", "1 Elm St, Alton", dt.datetime(2019, 3, 1), 100.0, "L1"),
+        (6, "B", None, None, 50.0, None),
+        (7, None, "3 Ash Rd, Alton", dt.datetime(2020, 1, 1), 10.0, "L5"),
+    ]
+    df = sales(spark, [dict(unique_id=u, parcel_id=p, property_address=a, sale_date=t, sale_price=price,
+                            legal_reference=ref) for u, p, a, t, price, ref in spec])
+    rows = [tuple(r) for r in housing.parcel_sale_history(housing.clean_housing(df)).collect()]
+    # Sale 5 repeats sale 1 and is removed; sales 2 and 3 share a day, so the higher id is last.
+    assert rows == [
+        ("A", 4, dt.date(2019, 3, 1), dt.date(2021, 6, 1), 100.0, 300.0, 200.0),
+        ("B", 1, None, None, None, None, None),
+    ]
