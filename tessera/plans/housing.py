@@ -18,6 +18,8 @@ lands whole in one task; numbering the removed copies slices large groups by id
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,7 +151,8 @@ def duplicate_rows(df: DataFrame, keys=DUPLICATE_KEYS, order: str = "unique_id",
                    rows_per_task: int = 1_000_000) -> DataFrame:
     """The rows ``deduplicate`` removes, numbered 2, 3, ... by ``order`` within their key.
 
-    ``order`` must be unique (a record id).  A key group is identified by its lowest
+    ``order`` must be unique (a record id).  Rows reach their group's size and id range
+    through a join salted for crowded keys.  A key group is identified by its lowest
     ``order`` value and cut into ``ceil(size / rows_per_task)`` slices by ``order`` range;
     rows are numbered inside their slice and shifted by the sizes of the earlier slices
     of the group.  So a key holding a large share of the table is numbered by many tasks,
@@ -161,12 +164,17 @@ def duplicate_rows(df: DataFrame, keys=DUPLICATE_KEYS, order: str = "unique_id",
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
         .where(F.col("_n") > 1)
     )
-    renamed = stats.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_n", "_lo", "_hi")
-    cond = [df[k].eqNullSafe(renamed[f"_key{i}"]) for i, k in enumerate(keys)]
+    renamed = stats.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_n", "_lo", "_hi",
+                           F.xxhash64(*keys).alias("_gk"))
+    # Rows meet their group's statistics through a salted join on a hash of the keys, so a
+    # crowded key is spread over tasks; the null-safe key check then drops hash collisions.
+    hashed = df.withColumn("_gk", F.xxhash64(*keys))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    matched = salted_join(renamed, hashed, "_gk", spread_by=order, rows_per_task=rows_per_task)
     slices = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
     position = (F.col(order) - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     sliced = (
-        df.join(renamed, cond)
+        matched.where(reduce(lambda a, b: a & b, same_key))
         .withColumn("_slice", F.least(F.floor(position * slices), slices - F.lit(1)).cast("long"))
         .select(*df.columns, "_lo", "_slice")
     )

@@ -123,6 +123,9 @@ def test_numbering_of_sliced_groups_matches_a_window(spark, rows_per_task):
     rows += [dict(unique_id=200 + i, parcel_id="P", property_address="B" if i % 3 else None, sale_price=2.0)
              for i in range(9)]
     rows += [dict(unique_id=300 + i, parcel_id=f"S{i}", property_address="C", sale_price=3.0) for i in range(5)]
+    # Two groups whose key hashes are equal, because a NULL key column adds nothing to the hash.
+    rows += [dict(unique_id=400 + i, parcel_id="X", property_address=None) for i in range(3)]
+    rows += [dict(unique_id=500 + i, parcel_id=None, property_address="X") for i in range(4)]
     df = sales(spark, rows)
     keys = list(housing.DUPLICATE_KEYS)
     plain = (df.withColumn("row_num", F.row_number().over(Window.partitionBy(*keys).orderBy("unique_id")))
