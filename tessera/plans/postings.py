@@ -357,11 +357,19 @@ def with_headers(df: DataFrame, headers) -> DataFrame:
     return df.toDF(*headers)
 
 
+# Export modes: add part files to a folder, or write a fresh export into a folder that
+# must not exist yet.  An export is never replaced in place, so nothing is deleted.
+EXPORT_MODES = {"append": "append", "new": "errorifexists"}
+
+
 def append_csv(df: DataFrame, path: str, headers, mode: str = "append") -> int:
-    """Append ``df`` under ``path`` as UTF-8 CSV part files, each with a header row.
-    Returns the number of rows written, counted during the write itself."""
+    """Append ``df`` under ``path`` as UTF-8 CSV part files, each with a header row
+    (``mode='new'``: the folder must not exist yet).  Returns the number of rows
+    written, counted during the write itself."""
+    if mode not in EXPORT_MODES:
+        raise ValueError(f"mode must be one of {sorted(EXPORT_MODES)}, not {mode!r}")
     counted = Observation("rows")
-    with_headers(df, headers).observe(counted, F.count(F.lit(1)).alias("n")).write.mode(mode).options(
+    with_headers(df, headers).observe(counted, F.count(F.lit(1)).alias("n")).write.mode(EXPORT_MODES[mode]).options(
         **CSV_OPTIONS
     ).csv(path)
     return int(counted.get["n"])
@@ -374,9 +382,9 @@ def read_csv(spark: SparkSession, path: str, headers) -> DataFrame:
 
 def export_job_tables(spark: SparkSession, result_pages: DataFrame, detail_pages: DataFrame, out_dir: str,
                       sel: BoardSelectors = DEFAULT, mode: str = "append") -> DataFrame:
-    """Append (or with ``mode='overwrite'`` replace) the listings and details of all stored
-    pages in ``out_dir``/job_lst and ``out_dir``/job_details_list, and report how many
-    rows each received."""
+    """Append the listings and details of all stored pages to ``out_dir``/job_lst and
+    ``out_dir``/job_details_list (with ``mode='new'``, write them as a fresh export into
+    folders that must not exist yet), and report how many rows each received."""
     n_listings = append_csv(job_listings(result_pages, sel), f"{out_dir}/job_lst", LISTING_HEADERS, mode)
     n_details = append_csv(job_details(detail_pages, sel), f"{out_dir}/job_details_list", DETAIL_HEADERS, mode)
     return spark.createDataFrame(

@@ -152,6 +152,22 @@ def test_csv_export_round_trip(spark, work_dir):
         assert header_line.split(",")[0] == headers[0]
 
 
+
+def test_fresh_export_refuses_an_existing_folder(spark, work_dir):
+    path = data_dir("odd")
+    pages = read_table(spark, path, "result_pages")
+    details = read_table(spark, path, "detail_pages")
+    out = f"{work_dir}/fresh"
+    counts = {r.output_name: r.rows_appended
+              for r in postings.export_job_tables(spark, pages, details, out, mode="new").collect()}
+    assert counts["job_lst"] == postings.job_listings(pages).count()
+    with pytest.raises(Exception):
+        postings.export_job_tables(spark, pages, details, out, mode="new")
+    with pytest.raises(ValueError):
+        postings.append_csv(postings.job_listings(pages), f"{work_dir}/other", postings.LISTING_HEADERS, "overwrite")
+    back = postings.read_csv(spark, f"{out}/job_lst", postings.LISTING_HEADERS)
+    assert back.count() == counts["job_lst"]
+
 @pytest.mark.parametrize("text,expected", [
     ("$26 - $31 an hour", (26.0, 31.0, "hour")),
     ("$42,000–$51,000 a year", (42000.0, 51000.0, "year")),
