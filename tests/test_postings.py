@@ -198,3 +198,54 @@ def test_salary_ranges_match_python(spark, details):
 
     for r in postings.salary_ranges(details).collect():
         assert (r.salary_min, r.salary_max, r.pay_period) == parse(r.salary), r.salary
+
+
+def py_work_mode(text):
+    if text is None:
+        return None, None
+    m = re.fullmatch(r"(Hybrid remote|Remote)?\s*in\s*([^\n]*)", text)
+    if m:
+        return m.group(2), m.group(1)
+    return text.strip(), None
+
+
+def test_split_work_mode_matches_python(spark):
+    rows = postings.split_work_mode_job(spark, data_dir("odd")).collect()
+    assert rows
+    for r in rows:
+        assert (r.job_location, r.work_mode) == py_work_mode(r.location_text), r
+
+
+def test_clean_post_date_matches_python(spark):
+    path = data_dir("odd")
+    rows = postings.clean_post_date_job(spark, path).collect()
+    assert len(rows) == read_table(spark, path, "result_pages").count()
+    for r in rows:
+        expected = None
+        if r.outer_text is not None and r.label is not None:
+            expected = r.outer_text.replace(r.label, "").replace("ago", "").strip()
+        assert r.job_post_date == expected, r
+
+
+def test_clean_job_type_matches_python(spark):
+    path = data_dir("odd")
+    rows = postings.clean_job_type_job(spark, path).collect()
+    assert len(rows) == read_table(spark, path, "detail_pages").count()
+    for r in rows:
+        expected = r.job_type_text.replace("-", "").strip() if r.job_type_text else None
+        assert r.job_type == expected, r
+
+
+def test_drop_empty_detail_rows_matches_python(spark, details):
+    raw = postings.detail_rows(details).collect()
+    expected = [tuple(r) for r in raw if any(v is not None and v != "" for v in r)]
+    got = [tuple(r) for r in postings.drop_empty_detail_rows(details).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_drop_empty_rows_hand_case(spark):
+    rows = [(None, None, None, None, None), ("", "", None, "", None), (None, None, " ", None, None),
+            ("j1", None, None, None, None), (None, "", "", "", "x")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in postings.DETAIL_COLUMNS))
+    got = [tuple(r) for r in postings.drop_empty_rows(df).collect()]
+    assert sorted(got, key=repr) == sorted(rows[2:], key=repr)
