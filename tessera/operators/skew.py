@@ -29,12 +29,15 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
 
 
 def salted_join(small: DataFrame, big: DataFrame, key: str, spread_by: str,
-                rows_per_task: int = 1_000_000, max_hot_keys: int = 100_000) -> DataFrame:
+                rows_per_task: int = 1_000_000, max_hot_keys: int = 100_000,
+                hot: DataFrame | None = None, n_hot: int | None = None) -> DataFrame:
     """Inner equi-join of ``small`` and ``big`` on ``key`` with hot keys spread over salts.
 
-    ``spread_by`` is a column of ``big`` whose hash spreads a hot key's rows."""
-    hot = hot_keys(big, key, rows_per_task)
-    n_hot = hot.count()
+    ``spread_by`` is a column of ``big`` whose hash spreads a hot key's rows.  A caller
+    that has already found and counted the hot keys passes them as ``hot`` and ``n_hot``."""
+    if hot is None or n_hot is None:
+        hot = hot_keys(big, key, rows_per_task)
+        n_hot = hot.count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return small.join(big, key)
     hot = F.broadcast(hot)

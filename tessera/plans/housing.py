@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parts_from_right, split_at_first
-from ..operators.skew import salted_join
+from ..operators.skew import hot_keys, salted_join
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 
 DUPLICATE_KEYS = ("parcel_id", "property_address", "sale_price", "sale_date", "legal_reference")
@@ -151,33 +152,52 @@ def duplicate_rows(df: DataFrame, keys=DUPLICATE_KEYS, order: str = "unique_id",
                    rows_per_task: int = 1_000_000) -> DataFrame:
     """The rows ``deduplicate`` removes, numbered 2, 3, ... by ``order`` within their key.
 
-    ``order`` must be unique (a record id).  Rows reach their group's size and id range
-    through a join salted for crowded keys.  A key group is identified by its lowest
-    ``order`` value and cut into ``ceil(size / rows_per_task)`` slices by ``order`` range;
-    rows are numbered inside their slice and shifted by the sizes of the earlier slices
-    of the group.  So a key holding a large share of the table is numbered by many tasks,
-    while ordinary groups form a single slice.
+    ``order`` must be unique (a record id).  Rows meet their group's size and lowest id
+    through a join on a hash of the keys (a null-safe key check drops hash collisions).
+    Hash values with more than ``rows_per_task`` rows are counted first; with none, every
+    group is small and is numbered as one slice.  Otherwise the join is salted for those
+    hash values, and the rows of groups larger than ``rows_per_task`` are
+    range-partitioned by (group, ``order``): Spark samples the bounds, so slices hold
+    about the same number of rows whatever the ids look like, and each slice is a
+    contiguous id range of one group, numbered by its partition.  Those slices are
+    checkpointed so that the numbering and the slice offsets read the same slices.  Rows
+    are numbered inside their slice and shifted by the sizes of the group's earlier
+    slices, so a key holding a large share of the table is numbered by many tasks.
     """
     keys = list(keys)
     stats = (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"))
         .where(F.col("_n") > 1)
     )
-    renamed = stats.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_n", "_lo", "_hi",
+    renamed = stats.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_n", "_lo",
                            F.xxhash64(*keys).alias("_gk"))
-    # Rows meet their group's statistics through a salted join on a hash of the keys, so a
-    # crowded key is spread over tasks; the null-safe key check then drops hash collisions.
     hashed = df.withColumn("_gk", F.xxhash64(*keys))
-    same_key = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    matched = salted_join(renamed, hashed, "_gk", spread_by=order, rows_per_task=rows_per_task)
-    slices = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task)))
-    position = (F.col(order) - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    sliced = (
-        matched.where(reduce(lambda a, b: a & b, same_key))
-        .withColumn("_slice", F.least(F.floor(position * slices), slices - F.lit(1)).cast("long"))
-        .select(*df.columns, "_lo", "_slice")
-    )
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    hot = hot_keys(hashed, "_gk", rows_per_task)
+    n_hot = hot.count()
+    if n_hot == 0:
+        sliced = (
+            renamed.join(hashed, "_gk").where(same_key)
+            .select(*df.columns, "_lo", F.lit(0).cast("long").alias("_slice"))
+        )
+    else:
+        matched = (
+            salted_join(renamed, hashed, "_gk", spread_by=order, rows_per_task=rows_per_task, hot=hot, n_hot=n_hot)
+            .where(same_key)
+            .select(*df.columns, "_lo", "_n")
+        )
+        crowded = F.col("_n") > F.lit(rows_per_task)
+        n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        checkpoint_root(df.sparkSession)
+        ranged = (
+            matched.where(crowded).repartitionByRange(n_ranges, "_lo", order)
+            .withColumn("_slice", F.spark_partition_id().cast("long"))
+            .select(*df.columns, "_lo", "_slice")
+            .checkpoint(eager=True)
+        )
+        small_groups = matched.where(~crowded).select(*df.columns, "_lo", F.lit(0).cast("long").alias("_slice"))
+        sliced = small_groups.unionByName(ranged)
     piece = ["_lo", "_slice"]
     local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*piece).orderBy(order)))
     earlier = Window.partitionBy("_lo").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

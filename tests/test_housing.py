@@ -126,6 +126,9 @@ def test_numbering_of_sliced_groups_matches_a_window(spark, rows_per_task):
     # Two groups whose key hashes are equal, because a NULL key column adds nothing to the hash.
     rows += [dict(unique_id=400 + i, parcel_id="X", property_address=None) for i in range(3)]
     rows += [dict(unique_id=500 + i, parcel_id=None, property_address="X") for i in range(4)]
+    # A crowded group whose ids are bunched at one end of its range.
+    rows += [dict(unique_id=600 + i, parcel_id="U", property_address="D") for i in range(20)]
+    rows += [dict(unique_id=10**12, parcel_id="U", property_address="D")]
     df = sales(spark, rows)
     keys = list(housing.DUPLICATE_KEYS)
     plain = (df.withColumn("row_num", F.row_number().over(Window.partitionBy(*keys).orderBy("unique_id")))
