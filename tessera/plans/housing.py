@@ -231,6 +231,22 @@ def clean_housing(df: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_sale_rows(df: DataFrame) -> DataFrame:
+    """The rows ``clean_housing`` keeps, with only the columns that decide them.
+
+    Which sales survive the clean-up depends on the truncated date, the filled address
+    and the other duplicate keys; the address splits and the vacancy recode change no
+    row's presence, day or price.  Running just those steps on the six columns involved
+    lets the scan read six columns instead of the whole table."""
+    needed = ["unique_id", *DUPLICATE_KEYS]
+    return (
+        df.select(*needed)
+        .transform(standardize_sale_date)
+        .transform(fill_property_address)
+        .transform(deduplicate_sales)
+    )
+
+
 def parcel_sale_history(clean: DataFrame) -> DataFrame:
     """Per parcel of the cleaned sales: the number of sales, the first and last sale day,
     the price of the first and of the last sale (sales on the same day ordered by record
@@ -316,7 +332,7 @@ def drop_unused_columns_job(spark, data_dir):
 
 
 def parcel_sale_history_job(spark, data_dir):
-    return parcel_sale_history(clean_housing(_h(spark, data_dir)))
+    return parcel_sale_history(cleaned_sale_rows(_h(spark, data_dir)))
 
 
 def clean_housing_job(spark, data_dir, output: str | None = None):

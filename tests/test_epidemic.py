@@ -1,6 +1,7 @@
 """Epidemic jobs: hand-derived cases, reference SQL on DuckDB, views and plan shape."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -226,3 +227,10 @@ def test_weekly_growth_hand_case(spark):
         ("2021-02-01", 1, 0.0, 5.0, -1.0),
         ("2021-02-08", 1, 4.0, 0.0, None),
     ]
+
+
+def test_weekly_growth_reads_four_columns_and_pushes_filters(spark, sf001):
+    plan = epidemic.weekly_case_growth_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert sorted(f.split(":")[0] for f in read.split(",")) == ["continent", "date", "location", "new_cases"]
+    assert "IsNotNull(continent)" in plan and "IsNotNull(date)" in plan

@@ -188,3 +188,21 @@ def test_parcel_sale_history_hand_case(spark):
         ("A", 4, dt.date(2019, 3, 1), dt.date(2021, 6, 1), 100.0, 300.0, 200.0),
         ("B", 1, None, None, None, None, None),
     ]
+
+
+def test_sale_history_reads_only_the_deciding_columns(spark, sf001):
+    import re
+
+    plan = housing.parcel_sale_history_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert scans
+    for read in scans:
+        cols = {c.split("#")[0] for c in read.split(",")}
+        assert cols <= {"unique_id", "parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"}
+
+
+def test_cleaned_sale_rows_are_the_cleaned_table(spark, odd):
+    df = read_table(spark, odd, "housing")
+    full = housing.clean_housing(df).select("unique_id", "parcel_id", "sale_price", "sale_date_converted")
+    rows = housing.cleaned_sale_rows(df).select("unique_id", "parcel_id", "sale_price", "sale_date_converted")
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
