@@ -188,7 +188,9 @@ def with_language(documents: DataFrame, model: LanguageModel | None, keep: list[
 
     ``score`` is the share of the best language when each one is weighed by its likelihood
     of 20 characters like the text's; ``rejected`` marks texts that fit no known language.
+    A kept column with the name of a result is replaced by it.
     """
+    keep = [c for c in keep if c not in ("lang_pred", "score", "entropy", "n_letters", "rejected")]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -215,7 +215,9 @@ def with_scores(documents: DataFrame, model: LanguageModel, keep: list[str]) ->
     """The columns ``keep`` of each document with its token counts and log10 probabilities.
 
     ``base_score`` is the same text under single words with half a count added to each.
+    A kept column with the name of a result is replaced by it.
     """
+    keep = [c for c in keep if c not in ("n_tokens", "n_known", "base_score", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

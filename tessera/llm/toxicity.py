@@ -178,7 +178,11 @@ def _cut(evidence: np.ndarray, toxic: np.ndarray, false_alarm: float = 3.0) -> f
 
 
 def with_evidence(documents: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of each document, with its mean evidence and score."""
+    """The columns ``keep`` of each document, with its mean evidence and score.
+
+    A kept column with the name of a result is replaced by it.
+    """
+    keep = [c for c in keep if c not in ("evidence", "score")]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
