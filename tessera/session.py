@@ -48,15 +48,13 @@ def build_session(master: str = "local[*]", app_name: str = "tessera", shuffle_p
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, from the session; an error if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage "
-            "(for example with SparkContext.setCheckpointDir) before running this job"
-        )
+    """The shared folder for checkpoints and stored work.
+
+    It is the one that ``spark.checkpoint.dir`` names.  Where that is unset, a folder in the
+    session's warehouse is taken, as a cluster's machines share that too.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tessera-checkpoints"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
