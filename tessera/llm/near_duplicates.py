@@ -6,9 +6,11 @@ count for little.  Improved consistent weighted sampling draws from each text sa
 two texts have in common with a chance equal to their weighted Jaccard similarity.  Bands
 of four samples pick candidates, whose similarity is then computed from the whole texts.
 
-Groups of copies are never expanded into all pairs: in each bucket texts are compared with
-one leader first, and further comparisons happen only between texts that are not yet in
-one class.
+Groups of copies are never expanded into all pairs.  In each bucket texts are compared with
+one leader.  Buckets that still hold several classes are settled by prefix filtering: two
+similar texts must share a shingle among the rarest fifth (by weight) of each, so only
+texts of different classes that do are compared, again with one leader per shingle first.  Edited copies that drifted apart have
+rare shingles of their own and never meet.
 
 Document frequencies come from a count sketch over all documents.  Its error is a fixed
 share of the number of documents, and so is the frequency up to which the weight is flat;
@@ -29,9 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .components import connected_components
+from .steps import stored
 from .word_hashes import byte_codes, mix64, row_blocks, shingles, text_buffers, word_hashes
 
 WIDTH = 5
@@ -80,9 +82,10 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class ShingleWeights:
-    """Inverse document frequencies, between 0.02 and 1, by sketch cell."""
+    """Inverse document frequencies, between 0.02 and 1, and document counts by sketch cell."""
 
     idf: np.ndarray
+    counts: np.ndarray
 
     @staticmethod
     def of(texts: DataFrame) -> ShingleWeights:
@@ -97,10 +100,17 @@ class ShingleWeights:
         flat = max(FLAT_BELOW, 4 * expected / n, 1.5 / n)
         share = np.clip((counts.ravel() - expected) / n, flat, 1.0)
         idf = np.log(1 / share) / np.log(1 / flat) if flat < 1 else np.ones(counts.size)
-        return ShingleWeights(np.maximum(idf, 0.02).astype(np.float32))
+        return ShingleWeights(np.maximum(idf, 0.02).astype(np.float32), counts.ravel().astype(np.float32))
 
     def __call__(self, runs: np.ndarray) -> np.ndarray:
-        return self.idf[(runs >> np.uint64(48 - _SKETCH_BITS)).astype(np.int64)]
+        return self.idf[self._cell(runs)]
+
+    def commonness(self, runs: np.ndarray) -> np.ndarray:
+        return self.counts[self._cell(runs)]
+
+    @staticmethod
+    def _cell(runs: np.ndarray) -> np.ndarray:
+        return (runs >> np.uint64(48 - _SKETCH_BITS)).astype(np.int64)
 
 
 def _random(n: int, salt: int) -> np.ndarray:
@@ -198,7 +208,7 @@ def _similar(pairs: DataFrame, weights) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """The links among candidate ``pairs``; only texts that occur in a pair are moved."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     needed = texts.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     for side in ("a", "b"):
@@ -206,53 +216,68 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     return _similar(pairs, weights).distinct()
 
 
-def _open_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold texts of several classes, with their class."""
+def _in_open_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts, with their class, from buckets that hold several classes."""
     labelled = (buckets.join(classes, buckets["doc_id"] == classes["node"], "left")
                 .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     several = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    return labelled.join(several.select("key"), "key")
+    return labelled.join(several.select("key"), "key").select("doc_id", "component").distinct()
 
 
-def near_duplicate_classes(documents: DataFrame, leader_rounds: int = 4) -> DataFrame:
-    """``doc_id`` and ``class_id`` (the smallest id of its class) of every document.
+def _rare_shingles(texts: DataFrame, weights) -> DataFrame:
+    """The rarest shingles of each text, up to the weight that similar texts may differ in."""
 
-    After the first round with one leader per bucket, more leaders follow while the pairs
-    left to compare outnumber the texts in open buckets, ``leader_rounds`` at most; then all
-    pairs of different classes in a bucket are compared.  No candidate pair is dropped.
-    """
-    checkpoint_root(documents.sparkSession)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column("text"))
+            for lo, hi in row_blocks(offsets):
+                runs, row, times = _weighted_shingles(data, offsets[lo:hi + 1])
+                order = np.lexsort((runs, weights.value.commonness(runs), row))
+                runs, row, weight = runs[order], row[order], (weights.value(runs) * times)[order].astype(float)
+                before = np.cumsum(weight) - weight
+                starts = np.searchsorted(row, np.arange(hi - lo))
+                before -= np.append(before, 0)[starts][row]
+                keep = before <= (1 - SIMILARITY + 1e-6) * np.bincount(row, weight, hi - lo)[row]
+                part = batch.slice(lo, hi - lo).select(["doc_id", "component"]).take(pa.array(row[keep]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(runs[keep].view(np.int64))], names=["doc_id", "component", "shingle"])
+
+    return texts.mapInArrow(run, "doc_id long, component long, shingle long")
+
+
+def near_duplicate_classes(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` (the smallest id of its class) of every document."""
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     weights = documents.sparkSession.sparkContext.broadcast(ShingleWeights.of(texts))
-    signed = _signatures(texts, weights).checkpoint()
+    signed = stored(_signatures(texts, weights))
     same = signed.groupBy("content", "content2").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = same.select(F.col("first").alias("doc_id"), F.explode("bands").alias("key")).distinct()
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    buckets = buckets.join(shared, "key").checkpoint()
+    buckets = stored(buckets.join(shared, "key"))
     copies = (signed.join(same.select("content", "content2", "first"), ["content", "content2"])
               .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b"))
 
     leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("a"))
     candidates = buckets.join(leaders, "key").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _verified(candidates, texts, weights).checkpoint()
-    for turn in range(leader_rounds + 1):
-        open_rows = _open_buckets(buckets, connected_components(links)).checkpoint()
-        size = (open_rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-                .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-                .agg(F.sum("n").alias("rows"), F.sum((F.col("n").cast("double") * F.col("n") - F.col("within")) / 2).alias("pairs")).first())
-        if not size["rows"]:
-            break
-        last = turn == leader_rounds or size["pairs"] <= size["rows"]
-        others = open_rows.withColumnsRenamed({"doc_id": "b", "component": "other"})
-        if not last:
-            chosen = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
-            open_rows = open_rows.groupBy("key").agg(F.min(chosen).alias("x")).select("key", "x.doc_id", "x.component")
-        apart = (F.col("component") < F.col("other")) if last else (F.col("component") != F.col("other"))
-        pairs = (open_rows.join(others, "key").where(apart)
+    links = stored(_verified(candidates, texts, weights))
+
+    undecided = stored(_in_open_buckets(buckets, connected_components(links)))
+    rare = stored(_rare_shingles(texts.join(undecided, "doc_id"), weights))
+    for leaders_only in (True, False):
+        # a shingle within one class, or in one text only, gives no pair
+        first = F.min(F.struct("component", "doc_id"))
+        several = (rare.groupBy("shingle").agg(first.alias("lo"), F.max("component").alias("hi")).where("lo.component != hi")
+                   .select("shingle", F.col("lo.component").alias("other"), F.col("lo.doc_id").alias("b")))
+        others = several
+        if not leaders_only:
+            rare = rare.join(several.select("shingle"), "shingle")
+            others = rare.withColumnsRenamed({"doc_id": "b", "component": "other"})
+        pairs = (rare.join(others, "shingle").where("other < component")
                  .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
-        links = links.union(_verified(pairs, texts, weights)).checkpoint()
-        if last:
-            break
+        links = links.union(stored(_verified(pairs, texts, weights)))
+        if leaders_only:
+            merged = connected_components(links)
+            rare = stored(rare.join(merged, rare["doc_id"] == merged["node"], "left")
+                          .select("doc_id", "shingle", F.coalesce(merged["component"], rare["doc_id"]).alias("component")))
 
     classes = connected_components(links.union(copies))
     return (documents.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
