@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .components import connected_components
 from .steps import stored
+from .url_filter import bloom_filter, maybe_listed
 from .word_hashes import byte_codes, mix64, row_blocks, shingles, text_buffers, word_hashes
 
 WIDTH = 5
@@ -207,10 +208,15 @@ def _similar(pairs: DataFrame, weights) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
-    """The links among candidate ``pairs``; only texts that occur in a pair are moved."""
+    """The links among candidate ``pairs``; only texts that occur in a pair are moved.
+
+    A Bloom filter of bounded size drops most others before the join that picks them.
+    """
     pairs = stored(pairs)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    needed = texts.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    wanted = stored(wanted)
+    likely = maybe_listed(texts.select("doc_id", "text", F.col("doc_id").alias("key")), *bloom_filter(wanted.select(F.col("doc_id").alias("key"))))
+    needed = likely.drop("key").join(wanted, "doc_id", "left_semi")
     for side in ("a", "b"):
         pairs = pairs.join(needed.withColumnsRenamed({"doc_id": side, "text": f"text_{side}"}), side)
     return _similar(pairs, weights).distinct()

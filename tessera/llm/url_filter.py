@@ -82,7 +82,7 @@ def bloom_filter(keys: DataFrame) -> tuple[np.ndarray, int]:
     return words, blocks
 
 
-def _maybe_listed(candidates: DataFrame, words: np.ndarray, blocks: int) -> DataFrame:
+def maybe_listed(candidates: DataFrame, words: np.ndarray, blocks: int) -> DataFrame:
     """Rows whose ``key`` may be listed."""
     shared = candidates.sparkSession.sparkContext.broadcast(words)
 
@@ -121,7 +121,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
                .select("key", F.lit("block").alias("said"), F.lit(0).alias("weight")))
     entries = spark.createDataFrame([(h + p, v, len(h + p)) for v, h, p in rules], "key string, said string, weight int").unionByName(blocked)
     urls = pages.select("url").where("url IS NOT NULL").distinct().select("url", host_of("url").alias("host"), path_of("url").alias("path"))
-    possible = _maybe_listed(_candidates(urls, sorted({len(p) for _, _, p in rules})), *bloom_filter(entries))
+    possible = maybe_listed(_candidates(urls, sorted({len(p) for _, _, p in rules})), *bloom_filter(entries))
     best = possible.join(entries, "key").groupBy("url").agg(F.max(F.struct("weight", "key", "said")).alias("_best"))
     judged = pages.select(*own).join(best.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
     return judged.select(
