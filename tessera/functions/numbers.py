@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +33,8 @@ def int32_text(c: Column | str) -> Column:
 
 def number_text(c: Column | str, dtype: str = "double") -> Column:
     """Lenient numeric reading of text (spaces ignored, decimals allowed); NULL if not a number."""
-    return F.trim(_col(c).cast("string")).try_cast(dtype)
+    trimmed = F.trim(_col(c).cast("string"))
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast(dtype))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

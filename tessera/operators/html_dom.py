@@ -13,6 +13,8 @@ of these.  A path of selectors means "first match, then first match inside that"
 from __future__ import annotations
 
 import re
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit, urlunsplit
 
@@ -55,6 +57,21 @@ class Element:
         return self.attrs.get("class", "").split()
 
 
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*;?)(=?))")
+
+
+def attribute_text(raw: str) -> str:
+    """Decode entities as in attributes: a name without ``;`` stays as it is written where
+    ``=``, a letter or a digit follows, so ``?a=1&copy=2`` is left alone."""
+    def decoded(m: re.Match) -> str:
+        if m[1] is None:
+            return unescape(m[0])
+        return m[0] if m[2] and not m[1].endswith(";") else html5.get(m[1], "&" + m[1]) + m[2]
+
+    return _ENTITY.sub(decoded, raw)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -71,7 +88,18 @@ class _TreeBuilder(HTMLParser):
             if t in fence:
                 return
 
+    def parse_html_declaration(self, i):
+        # Browsers read <![...> as a comment up to the next >.
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
     def handle_starttag(self, tag, attrs):
+        source = self.get_starttag_text() or ""
+        if "&" in source:
+            found = _ATTRIBUTE.findall(source[1 + len(tag):])
+            attrs = [(k.lower(), attribute_text(v[1:-1] if v[:1] in ("'", '"') and v[:1] else v)) for k, v in found]
         if tag in CLOSES_P:
             self._close_nearest({"p"}, SCOPE_FENCE)
         if tag == "li":
@@ -114,11 +142,8 @@ def parse(html: str | None) -> Element:
     """Build a tolerant element tree; unclosed and stray tags never fail."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 
@@ -236,6 +261,17 @@ def _pct(text: str, extra: set) -> str:
     return "".join(out)
 
 
+def _without_dots(path: str) -> str:
+    """The path with its ``.`` and ``..`` segments carried out."""
+    out, parts = [], path.split("/")
+    for part in parts[1:]:
+        if part == "..":
+            out = out[:-1]
+        elif part != ".":
+            out.append(part)
+    return "/" + "/".join(out + [""] * (parts[-1] in (".", "..")))
+
+
 def resolve_url(base: str | None, href: str | None) -> str | None:
     """Absolute form of ``href`` against ``base`` in the way a browser's href property
     serialises it (scheme and host lower-cased, default port dropped, non-ASCII in path,
@@ -253,13 +289,20 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
             head = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", value)
             if head is None or head.group(0)[:-1].lower() in _SPECIAL_PORTS:
                 value = value.replace("\\", "/")
-        joined = urljoin(base or "", value) if base else value
+        page = (base or "").split("#", 1)[0]
+        if value == "":
+            joined = page
+        elif value.startswith("?"):
+            joined = page.split("?", 1)[0] + value
+        else:
+            joined = urljoin(base or "", value) if base else value
         parts = urlsplit(joined)
         scheme = parts.scheme.lower()
         if not scheme:
             return raw
         if scheme not in _SPECIAL_PORTS:
-            return joined
+            head, rest = joined.split(":", 1)
+            return head.lower() + ":" + "".join(c if " " <= c < "\x7f" else _pct(c, set()) for c in rest)
         host = parts.hostname or ""
         if not host:
             return raw
@@ -267,6 +310,7 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
             host = host.encode("idna").decode("ascii") if not host.isascii() else host.lower()
         except UnicodeError:
             return raw
+        host = f"[{host}]" if ":" in host else host
         port = parts.port
         netloc = host
         userinfo = ""
@@ -277,7 +321,7 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
             userinfo += "@"
         if port is not None and str(port) != _SPECIAL_PORTS[scheme]:
             netloc = f"{host}:{port}"
-        path = parts.path or "/"
+        path = _without_dots(parts.path or "/")
         query = parts.query
         frag = parts.fragment
         out = urlunsplit((scheme, userinfo + netloc, _pct(path, _PATH_EXTRA), "", ""))

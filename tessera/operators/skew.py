@@ -6,8 +6,8 @@ that key over the salts (by a hash of a row column) and repeats the small side's
 of that key once per salt.  Ordinary keys keep salt 0, so their rows are not repeated.
 
 The hot-key table has at most ``total rows / rows_per_task`` rows; it is counted first
-and broadcast only when it has at most ``max_hot_keys`` rows.  Beyond that the plain
-join is used and adaptive execution's skew-join handling splits crowded partitions.
+and broadcast only when it has at most ``max_hot_keys`` rows; a longer one is joined by
+shuffling.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ def salted_join(small: DataFrame, big: DataFrame, key: str, spread_by: str,
     if hot is None or n_hot is None:
         hot = hot_keys(big, key, rows_per_task)
         n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    if n_hot == 0:
         return small.join(big, key)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot) if n_hot <= max_hot_keys else hot
     big_salted = big.join(hot, key, "left").withColumn(
         SALT, F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(spread_by), F.col(SALTS))).cast("int")
     ).drop(SALTS)

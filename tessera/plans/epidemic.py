@@ -225,9 +225,10 @@ def rolling_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     d = _real(deaths).select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
     totals = daily_vaccination_totals(deaths, vaccinations).select(*KEY, "people_vaccinated_by_date")
+    # The hash in the key makes Spark deal both sides anew, so that it can split a crowded day.
     return (
-        d.join(v, KEY)
-        .join(totals, KEY)
+        d.join(v, KEY).withColumn("_hash", F.xxhash64(*KEY))
+        .join(totals.withColumn("_hash", F.xxhash64(*KEY)), [*KEY, "_hash"])
         .select("continent", "location", "date", "population", "new_vaccinations", "people_vaccinated_by_date")
     )
 
@@ -272,9 +273,9 @@ def stage_vaccinations(spark: SparkSession, deaths: DataFrame, vaccinations: Dat
     rows = rolling_pairs(deaths, vaccinations).select(
         "continent", "location",
         F.col("date").cast("timestamp_ntz"),
-        F.col("population").cast("decimal(18,0)"),
+        F.col("population").try_cast("decimal(18,0)"),
         number_text("new_vaccinations", "decimal(18,0)"),
-        F.col("people_vaccinated_by_date").cast("decimal(18,0)"),
+        F.col("people_vaccinated_by_date").try_cast("decimal(18,0)"),
     )
     rows.write.insertInto(table, overwrite=True)
     staged = spark.table(table)

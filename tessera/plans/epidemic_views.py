@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from ..sources.tables import SCHEMAS, table_path
 
 SOURCE_VIEWS = {"deaths": "epidemic_deaths", "vaccinations": "epidemic_vaccinations"}
@@ -25,11 +26,11 @@ VIEW_NAMES = (
 
 
 def _int32(c: str) -> str:
-    return f"CASE WHEN trim({c}) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim({c}) AS INT) END"
+    return f"CASE WHEN trim({c}) RLIKE r'{WHOLE_NUMBER}' THEN try_cast(trim({c}) AS INT) END"
 
 
 def _num(c: str) -> str:
-    return f"try_cast(trim({c}) AS DOUBLE)"
+    return f"CASE WHEN trim({c}) RLIKE r'{DECIMAL_NUMBER}' THEN try_cast(trim({c}) AS DOUBLE) END"
 
 
 def _ratio(a: str, b: str) -> str:

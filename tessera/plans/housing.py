@@ -56,12 +56,14 @@ def parcel_donors(df: DataFrame, key: str = "parcel_id", col: str = "property_ad
 
 def fill_property_address(df: DataFrame, key: str = "parcel_id", col: str = "property_address") -> DataFrame:
     """Fill a NULL address from the smallest non-NULL address of another sale of the same
-    parcel.  Only the rows needing a fill are joined and shuffled; the rest pass through."""
+    parcel.  Only the rows needing a fill are joined and shuffled; the rest pass through.
+    The hash in the join key makes Spark deal the donors anew, so that it can split a crowded
+    parcel."""
     needs = F.col(col).isNull() & F.col(key).isNotNull()
     keep = df.where(~needs)
     filled = (
-        df.where(needs)
-        .join(parcel_donors(df, key, col), key, "left")
+        df.where(needs).withColumn("_hash", F.xxhash64(key))
+        .join(parcel_donors(df, key, col).withColumn("_hash", F.xxhash64(key)), [key, "_hash"], "left")
         .withColumn(col, F.coalesce(F.col(col), F.col("_donor")))
         .select(*df.columns)
     )

@@ -29,10 +29,10 @@ def bucket_of(*cols: str | Column, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
 
 
-def bucket_count(rows: int, rows_per_bucket: int = 1_000_000, lowest: int = 8, highest: int = 4096) -> int:
+def bucket_count(rows: int, rows_per_bucket: int = 1_000_000, lowest: int = 8) -> int:
     """A bucket count for a table of about ``rows`` rows: one bucket per
-    ``rows_per_bucket`` rows, within [lowest, highest].  Fixed when the table is created."""
-    return max(lowest, min(highest, -(-rows // rows_per_bucket)))
+    ``rows_per_bucket`` rows, ``lowest`` at least.  Fixed when the table is created."""
+    return max(lowest, -(-rows // rows_per_bucket))
 
 
 def with_bucket(df: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -91,3 +91,24 @@ def test_parts_from_right(spark, text, expected):
 def test_form_encode(spark):
     assert one_col(spark, ["Data Analyst", "C++ & Go/é", "a-b_c.d*e"], form_encode) == [
         "Data+Analyst", "C%2B%2B+%26+Go%2F%C3%A9", "a-b_c.d*e"]
+
+
+def test_number_reading_takes_whole_text_only(spark):
+    from tessera.functions.numbers import int32_text, number_text
+
+    texts = ["12\n", "12\r", "NaN", "Infinity", "12d", "0x1p3", " 12 ", "-1.5", "1e3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", int32_text("t").alias("i"), number_text("t").alias("n")).collect()
+    assert {r.t: r.i for r in rows if r.i is not None} == {" 12 ": 12}
+    assert {r.t: r.n for r in rows if not r.t.startswith("12") and r.n is not None} == {" 12 ": 12.0, "-1.5": -1.5, "1e3": 1000.0}
+    assert next(r.n for r in rows if r.t == "12d") is None
+
+
+def test_links_as_a_browser_resolves_them():
+    from tessera.operators.html_dom import find_all, parse, resolve_url
+
+    links = find_all(parse('<a href=1>x</a><![foo[x]]><a href="/x?a=1&copy=2&region=en&amp;b=&lt;">y</a>'), "a")
+    assert [a.attrs["href"] for a in links] == ["1", "/x?a=1&copy=2&region=en&b=<"]
+    base = "http://o.test/p/q?k=1#part"
+    cases = {"http://o.test/a/../b": "http://o.test/b", "": "http://o.test/p/q?k=1", "?": "http://o.test/p/q?",
+             "http://[::1]/x": "http://[::1]/x", "MAILTO:ü@x.test": "mailto:%C3%BC@x.test", "../r/.": "http://o.test/r/"}
+    assert {k: resolve_url(base, k) for k in cases} == cases

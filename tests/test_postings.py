@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from expected import dash_pairs
 from compare import data_dir, duckdb_rows, same_rows
 from tessera.plans import documents, postings
 from tessera.plans.reference_sql import reference_sql
@@ -60,9 +61,7 @@ def test_listings_dedup_matches_brute_force(spark, pages, listing_rows):
 
 
 def py_clean(s):
-    if s is None:
-        return None
-    return re.sub(r"(\$.*?)(\$)", r"\1-\2", re.sub(r"[^\x00-\x7F]", "", s))
+    return None if s is None else dash_pairs("".join(c for c in s if ord(c) < 128))
 
 
 def test_job_details_matches_brute_force(spark, details):

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from expected import dash_pairs, work_mode
 from tessera.functions.numbers import int32_text
 from tessera.functions.text import (
     dash_dollar_pairs, parts_from_right, split_at_first, strip_non_ascii, ustrip,
@@ -51,8 +52,7 @@ def py_int32(s):
 def py_work_mode(s):
     if s is None:
         return (None, None)
-    m = re.match(r"(Hybrid remote|Remote)?\s*in\s*(.*?)$", s)
-    return (m.group(2), m.group(1)) if m else (s.strip(), None)
+    return work_mode(s)
 
 
 @SETTINGS
@@ -64,9 +64,9 @@ def test_character_cleaning(spark, values):
         if v is None:
             assert (ascii_only, marked, stripped) == (None, None, None)
             continue
-        want_ascii = re.sub(r"[^\x00-\x7F]", "", v)
+        want_ascii = "".join(c for c in v if ord(c) < 128)
         assert ascii_only == want_ascii
-        assert marked == re.sub(r"(\$.*?)(\$)", r"\1-\2", want_ascii)
+        assert marked == dash_pairs(want_ascii)
         assert stripped == v.strip()
 
 
