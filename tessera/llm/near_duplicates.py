@@ -6,11 +6,17 @@ count for little.  Improved consistent weighted sampling draws from each text sa
 two texts have in common with a chance equal to their weighted Jaccard similarity.  Bands
 of four samples pick candidates, whose similarity is then computed from the whole texts.
 
-Groups of copies are never expanded into all pairs.  In each bucket texts are compared with
-one leader.  Buckets that still hold several classes are settled by prefix filtering: two
-similar texts must share a shingle among the rarest fifth (by weight) of each, so only
-texts of different classes that do are compared, again with one leader per shingle first.  Edited copies that drifted apart have
-rare shingles of their own and never meet.
+Copies that make up much of a collection turn their own text into a common passage, and the
+words that edits bring in outweigh it.  So texts are linked as well if their similarity
+without document frequencies is high enough.  Texts with common passages draw a second set
+of samples for this, and every later step keeps what either measure needs.
+
+In each bucket texts are compared with one leader, the text with the most common content,
+as an original is among its edited copies.  Buckets that still hold several classes are
+settled by prefix filtering: two similar texts must share a shingle among the rarest fifth
+(by weight) of each, and what both have from their first shared shingle on must be enough.
+Only texts of different classes for which this holds are compared, again with one leader
+per shingle first.
 
 Document frequencies come from a count sketch over all documents.  Its error is a fixed
 share of the number of documents, and so is the frequency up to which the weight is flat;
@@ -28,7 +34,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -157,12 +163,23 @@ class WeightedSampler:
         return out & np.uint64(0xFFFFFFFF)
 
 
+def _band_keys(drawn: np.ndarray) -> np.ndarray:
+    """One row of band keys per row of samples."""
+    drawn = drawn.reshape(-1, BANDS, BAND_SIZE)
+    keys = np.tile(mix64(np.arange(1, BANDS + 1, dtype=np.uint64)), (len(drawn), 1))
+    for k in range(BAND_SIZE):
+        keys = mix64(keys + drawn[:, :, k])
+    return keys
+
+
 def _signatures(texts: DataFrame, weights) -> DataFrame:
-    """Per text with a word: a digest of its shingles, and the keys of its bands."""
+    """Per text with a word: a digest of its shingles, their mean weight, and the keys of its bands.
+
+    Without common shingles both measures draw the same samples, so one set of bands is enough.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(BANDS * BAND_SIZE)
-        band = mix64(np.arange(1, BANDS + 1, dtype=np.uint64))
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = text_buffers(batch.column(1))
@@ -171,21 +188,27 @@ def _signatures(texts: DataFrame, weights) -> DataFrame:
                 if not len(runs):
                     continue
                 starts = np.flatnonzero(np.diff(row, prepend=-1))
-                drawn = sampler.samples(runs, weights.value(runs) * times, starts).reshape(-1, BANDS, BAND_SIZE)
-                keys = np.tile(band, (len(starts), 1))
-                for k in range(BAND_SIZE):
-                    keys = mix64(keys + drawn[:, :, k])
+                idf = weights.value(runs)
+                rarity = np.add.reduceat(idf * times, starts) / np.add.reduceat(times, starts)
+                keys = np.tile(_band_keys(sampler.samples(runs, idf * times, starts)), 2)
+                common = np.logical_or.reduceat(idf != 1, starts)
+                if common.any():
+                    part = np.repeat(common, np.diff(np.append(starts, len(runs))))
+                    keys[common, BANDS:] = _band_keys(sampler.samples(runs[part], times[part], np.flatnonzero(np.diff(row[part], prepend=-1))))
+                used = np.ones(keys.shape, bool)
+                used[~common, BANDS:] = False
+                ends = np.append(0, np.cumsum(used.sum(1))).astype(np.int32)
                 content = [np.add.reduceat(mix64(runs + np.uint64(s)) * times.astype(np.uint64), starts) for s in (1 << 50, 1 << 51)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[lo:hi][row[starts]], pa.int64()), *(pa.array(c.view(np.int64)) for c in content),
-                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.ravel().view(np.int64))],
-                    names=["doc_id", "content", "content2", "bands"])
+                    pa.array(rarity, pa.float32()), pa.ListArray.from_arrays(ends, keys[used].view(np.int64))],
+                    names=["doc_id", "content", "content2", "rarity", "bands"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, content long, content2 long, bands array<long>")
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, content long, content2 long, rarity float, bands array<long>")
 
 
 def _similar(pairs: DataFrame, weights) -> DataFrame:
-    """Pairs ``a``, ``b`` with texts ``text_a``, ``text_b`` that are similar enough."""
+    """Pairs ``a``, ``b`` with texts ``text_a``, ``text_b`` that are similar enough by either measure."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,8 +222,11 @@ def _similar(pairs: DataFrame, weights) -> DataFrame:
                 keys, times = keys[order], times[order]
                 row, weight = (keys >> _HASH_BITS).astype(np.int64), weights.value(keys & _MASK)
                 both = np.flatnonzero(keys[1:] == keys[:-1])
-                shared = np.bincount(row[both], np.minimum(times[both], times[both + 1]) * weight[both], hi - lo)
-                alike.append(shared / np.maximum(np.bincount(row, times * weight, hi - lo) - shared, 1e-9))
+                by_measure = []
+                for w in (weight, np.ones(len(weight))):
+                    shared = np.bincount(row[both], np.minimum(times[both], times[both + 1]) * w[both], hi - lo)
+                    by_measure.append(shared / np.maximum(np.bincount(row, times * w, hi - lo) - shared, 1e-9))
+                alike.append(np.maximum(*by_measure))
             alike = np.concatenate(alike) if alike else np.zeros(0)
             yield batch.select(["a", "b"]).filter(pa.array(alike >= SIMILARITY - 1e-6))
 
@@ -231,7 +257,12 @@ def _in_open_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(texts: DataFrame, weights) -> DataFrame:
-    """The rarest shingles of each text, up to the weight that similar texts may differ in."""
+    """The rarest shingles of each text, up to the weight that similar texts may differ in.
+
+    By each measure (``plain`` and ``weighted``) a row has the weight of the whole text, and
+    in ``plain_left`` and ``weighted_left`` that of this shingle and all more common ones.
+    """
+    names = ["plain", "plain_left", "weighted", "weighted_left"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,15 +270,27 @@ def _rare_shingles(texts: DataFrame, weights) -> DataFrame:
             for lo, hi in row_blocks(offsets):
                 runs, row, times = _weighted_shingles(data, offsets[lo:hi + 1])
                 order = np.lexsort((runs, weights.value.commonness(runs), row))
-                runs, row, weight = runs[order], row[order], (weights.value(runs) * times)[order].astype(float)
-                before = np.cumsum(weight) - weight
+                runs, row, times = runs[order], row[order], times[order].astype(float)
                 starts = np.searchsorted(row, np.arange(hi - lo))
-                before -= np.append(before, 0)[starts][row]
-                keep = before <= (1 - SIMILARITY + 1e-6) * np.bincount(row, weight, hi - lo)[row]
+                keep, sums = np.zeros(len(runs), bool), []
+                for weight in (times, weights.value(runs) * times):
+                    before = np.cumsum(weight) - weight
+                    before -= np.append(before, 0)[starts][row]
+                    total = np.bincount(row, weight, hi - lo)[row]
+                    keep |= before <= (1 - SIMILARITY + 1e-6) * total
+                    sums += [total, total - before]
                 part = batch.slice(lo, hi - lo).select(["doc_id", "component"]).take(pa.array(row[keep]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(runs[keep].view(np.int64))], names=["doc_id", "component", "shingle"])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(runs[keep].view(np.int64)), *(pa.array(x[keep], pa.float32()) for x in sums)],
+                    names=["doc_id", "component", "shingle", *names])
+
+    return texts.mapInArrow(run, "doc_id long, component long, shingle long, " + ", ".join(f"{n} float" for n in names))
+
 
-    return texts.mapInArrow(run, "doc_id long, component long, shingle long")
+def _may_be_similar(measure: str) -> Column:
+    """Whether two texts whose first shared shingle is this one can still be similar enough."""
+    left = F.least(f"{measure}_left", f"other_{measure}_left")
+    return left >= (SIMILARITY / (1 + SIMILARITY) - 1e-5) * (F.col(measure) + F.col(f"other_{measure}"))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -255,35 +298,36 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     weights = documents.sparkSession.sparkContext.broadcast(ShingleWeights.of(texts))
     signed = stored(_signatures(texts, weights))
-    same = signed.groupBy("content", "content2").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    buckets = same.select(F.col("first").alias("doc_id"), F.explode("bands").alias("key")).distinct()
+    same = signed.groupBy("content", "content2").agg(F.min("doc_id").alias("first"), F.min("rarity").alias("rarity"), F.min_by("bands", "doc_id").alias("bands"))
+    buckets = same.select(F.col("first").alias("doc_id"), "rarity", F.explode(F.array_distinct("bands")).alias("key"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = stored(buckets.join(shared, "key"))
     copies = (signed.join(same.select("content", "content2", "first"), ["content", "content2"])
               .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b"))
 
-    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("a"))
-    candidates = buckets.join(leaders, "key").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    pair = F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")
+    leaders = buckets.groupBy("key").agg(F.min(F.struct("rarity", "doc_id"))["doc_id"].alias("other_doc_id"))
+    candidates = buckets.join(leaders, "key").where("doc_id != other_doc_id").select(*pair).distinct()
     links = stored(_verified(candidates, texts, weights))
 
     undecided = stored(_in_open_buckets(buckets, connected_components(links)))
     rare = stored(_rare_shingles(texts.join(undecided, "doc_id"), weights))
     for leaders_only in (True, False):
         # a shingle within one class, or in one text only, gives no pair
-        first = F.min(F.struct("component", "doc_id"))
-        several = (rare.groupBy("shingle").agg(first.alias("lo"), F.max("component").alias("hi")).where("lo.component != hi")
-                   .select("shingle", F.col("lo.component").alias("other"), F.col("lo.doc_id").alias("b")))
-        others = several
+        columns = [c for c in rare.columns if c != "shingle"]
+        leader = F.min(F.struct((-F.col("plain_left") / F.col("plain")).alias("place"), *columns))
+        several = (rare.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), leader.alias("leader"))
+                   .where("lo != hi").select("shingle", *[F.col(f"leader.{c}").alias(f"other_{c}") for c in columns]))
+        others, apart = several, F.col("other_component") != F.col("component")
         if not leaders_only:
             rare = rare.join(several.select("shingle"), "shingle")
-            others = rare.withColumnsRenamed({"doc_id": "b", "component": "other"})
-        pairs = (rare.join(others, "shingle").where("other < component")
-                 .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
+            others, apart = rare.withColumnsRenamed({c: f"other_{c}" for c in columns}), F.col("other_component") < F.col("component")
+        pairs = rare.join(others, "shingle").where(apart & (_may_be_similar("plain") | _may_be_similar("weighted"))).select(*pair).distinct()
         links = links.union(stored(_verified(pairs, texts, weights)))
         if leaders_only:
             merged = connected_components(links)
             rare = stored(rare.join(merged, rare["doc_id"] == merged["node"], "left")
-                          .select("doc_id", "shingle", F.coalesce(merged["component"], rare["doc_id"]).alias("component")))
+                          .select(*[rare[c] for c in rare.columns if c != "component"], F.coalesce(merged["component"], rare["doc_id"]).alias("component")))
 
     classes = connected_components(links.union(copies))
     return (documents.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")

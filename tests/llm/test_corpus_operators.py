@@ -29,6 +29,20 @@ def test_near_duplicates_against_brute_force(spark, prose):
     assert all(c // 7 == d // 7 for d, c in classes.items())
 
 
+def test_edited_copies_that_fill_a_third_of_the_rows(spark, prose):
+    rng, original = random.Random(4), prose(100, 1000).split()
+    texts = [prose(100, k) for k in range(120)]
+    for k in range(0, 120, 3):
+        words = list(original)
+        for at in rng.sample(range(5, 95), min(k // 3, 1 + k % 2)):
+            words[at] = f"new{rng.random()}"
+        texts[k] = " ".join(words)
+    # the original stands among its copies, not first
+    texts[0], texts[60] = texts[60], texts[0]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {k: k if k % 3 else 0 for k in range(120)}
+
+
 def test_targets_are_capped_and_shared_again():
     assert source_mixing.source_targets([100, 100, 800], [5, 2, 1], 1000) == pytest.approx([300, 300, 400])
 
