@@ -5,6 +5,10 @@ and looked up among known licence sentences.  The sequence of identifiers found
 is then matched against ordered licence rules: a licence is present where all its
 sentences follow each other.  A longer rule wins over a shorter one at the same place.
 
+Notices in source comments are found too: marks at the start of a line drop out, and a
+line of marks only ends a sentence like a blank one.  One-line notices may follow a line
+that has no full stop, so the lines of an unknown sentence are looked up one by one.
+
 Built from Spark's own functions.  Defined results: null texts and texts without a known
 sentence have no licence; a sentence repeated in a text counts each time; very long texts
 cost in proportion to their length.
@@ -19,6 +23,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_NO_ENDORSEMENT = "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
 #: Rules in order: licence identifier, and the sentences that state it.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", (
@@ -28,11 +38,12 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
         "Licensed under the Apache License, Version 2.0 (the \"License\");",
         "you may not use this file except in compliance with the License.")),
     ("GPL-3.0-or-later", (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",)),
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",)),
     ("GPL-2.0-or-later", (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",)),
-    ("BSD-2-Clause", (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",)),
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",)),
+    ("BSD-4-Clause", (*_BSD, "All advertising materials mentioning features or use of this software must display the following acknowledgement:", _NO_ENDORSEMENT)),
+    ("BSD-3-Clause", (*_BSD, _NO_ENDORSEMENT)),
+    ("BSD-2-Clause", _BSD),
     ("MPL-2.0", (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",)),
     ("MIT", ("Released under the MIT License.",)),
@@ -48,8 +59,12 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("CC0-1.0", ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",)),
     ("LicenseRef-all-rights-reserved", ("All rights reserved.",)),
 )
-#: A sentence ends at . ! ? : or ; before white space, and at a blank line.
-SENTENCE_BREAK = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: A sentence ends at . ! ? : or ; before white space, and at a line without letters or digits.
+SENTENCE_BREAK = r"(?<=[.!?:;])\s+|\n[^A-Za-z0-9\n]*\n"
+#: A line that names the holder of the copyright is a sentence of its own.
+COPYRIGHT_LINE = r"(?im)^([^a-z0-9\n]*(?:copyright|\(c\)|©)[ ,]+(?:\(c\)|©|[0-9])[^\n]*)\n"
+#: What differs between copies of a normalised sentence: list marks, and the holder's name.
+VARYING = r"^(?:[0-9a-z] (?=redistributions )|.* (?=nor the names of its contributors ))"
 
 
 def normalised(sentence: str) -> str:
@@ -73,21 +88,24 @@ def _sequence(phrases, known: dict[str, int]) -> str:
 def with_licenses(documents: DataFrame, rules=RULES) -> DataFrame:
     """Add ``licenses``: the identifiers found, in the order of the text, each one once."""
     known = _sentences_of(rules)
-    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    def sequence(parts: Column) -> Column:
-        clean = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^a-z0-9]+", " ")))
-        found = F.transform(clean, lambda s: F.try_element_at(ids, s))
-        return F.array_join(F.transform(found, lambda i: F.coalesce(F.concat(F.lit("<"), i.cast("string"), F.lit(">")), F.lit(""))), "")
+    ids = F.create_map(*[F.lit(x) for text, k in known.items() for x in (text, f"<{k}>")])
+
+    def look_up(part: Column) -> Column:
+        clean = F.trim(F.regexp_replace(F.lower(part), r"[^a-z0-9]+", " "))
+        return F.try_element_at(ids, F.regexp_replace(clean, VARYING, ""))
+
+    def line_by_line(part: Column) -> Column:
+        return F.array_join(F.transform(F.split(part, r"\n"), look_up), "")
+
+    sentences = F.split(F.regexp_replace("text", COPYRIGHT_LINE, "$1\n\n"), SENTENCE_BREAK)
+    sequence = F.array_join(F.transform(sentences, lambda s: F.coalesce(look_up(s), line_by_line(s))), "")
 
     patterns: dict[str, str] = {}
     for name, phrases in rules:
         patterns.setdefault(_sequence(phrases, known), name)
     longest_first = sorted(patterns, key=lambda p: -p.count("<"))
     either = F.lit("(" + "|".join(longest_first) + ")")
-    # Licence texts are wrapped over lines, while one-line notices may follow a line that
-    # has no full stop: both ways to cut the text are tried.
-    by_sentence, by_line = (F.regexp_extract_all(sequence(F.split("text", cut)), either, F.lit(1)) for cut in (SENTENCE_BREAK, r"\n"))
-    hits = F.concat(by_sentence, by_line)
+    hits = F.regexp_extract_all(sequence, either, F.lit(1))
     names = F.create_map(*[F.lit(x) for pair in patterns.items() for x in pair])
     licenses = F.array_distinct(F.transform(hits, lambda h: names[h]))
     return documents.drop("licenses").withColumn("licenses", F.coalesce(licenses, F.array().cast("array<string>")))

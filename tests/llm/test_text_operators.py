@@ -1,6 +1,7 @@
 """Operators on single texts, against plain Python over small rows."""
 
 import math
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -34,6 +35,36 @@ def test_licences_over_wrapped_and_single_lines(spark):
     assert [r.licenses for r in got] == [["Apache-2.0"], ["MIT"], [], []]
 
 
+def test_licence_notices_in_source_comments(spark):
+    # notices with holders made up for this test
+    gpl = """ * {} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    bsd = """# Copyright (c) 2020, Jane Doe
+# All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+"""
+    third = """# 3. Neither the name of Jane Doe nor the names of its
+#    contributors may be used to endorse or promote products derived from
+#    this software without specific prior written permission.
+"""
+    mit = "\n".join(f"// {line}".rstrip() for line in ["Copyright (c) 2020 Jane Doe", "", *textwrap.wrap(license_rules.RULES[0][1][0], 70), "", *textwrap.wrap(license_rules.RULES[0][1][1], 70)])
+    head = "/*\n * Copyright (c) 2020 Jane Doe\n"
+    texts = [f"{head} *\n{gpl.format('This program')}", head + gpl.format("Example"), mit, bsd, bsd + third, "// Copyright 2020 Jane Doe\n// SPDX-License-Identifier: MIT\nint x"]
+    got = license_rules.with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    reserved = "LicenseRef-all-rights-reserved"
+    assert [r.licenses for r in got] == [["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["MIT"], [reserved, "BSD-2-Clause"], [reserved, "BSD-3-Clause"], ["MIT"]]
+
+
 def test_insults_are_learnt_and_clean_texts_left_alone(spark, prose):
     # "grobnik" and "zalfer" are insults made up for this test
     rows = [(prose(60, k) + (" grobnik " + prose(20, -k) + " zalfer " + prose(5, k) if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
