@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .running_totals import with_running_total
+from .steps import stored
 
 CAPACITY = 2048
 END_TOKEN = 0
@@ -181,10 +182,15 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -
 
 
 def packed_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Place of every piece of every document, with a checksum of its token ids."""
-    pieces = tokenized_pieces(documents, tokenizer_file, ["doc_id"], capacity)
-    light = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(light, ["doc_id", "piece"], capacity)
+    """Every piece of every document: its token ids, its sequence and its offset in there.
+
+    ``ids`` holds little-endian unsigned 32-bit integers; the pieces of a sequence in the
+    order of ``offset`` are its tokens.  Places are found from the lengths alone, and the
+    stored ids join them once at the end.
+    """
+    pieces = stored(tokenized_pieces(documents, tokenizer_file, ["doc_id"], capacity).withColumn("_key", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("_key", "doc_id", "piece", "length"), ["doc_id", "piece"], capacity)
+    return pieces.join(places.select("_key", "sequence_id", "offset"), "_key").drop("_key")
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -193,5 +199,6 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 
 
 def sequence_packing_job(spark, data_dir, tokenizer_file: str | None = None):
-    """Pack all documents into sequences of 2048 tokens."""
-    return packed_documents(read_table(spark, data_dir, "documents"), tokenizer_file or tokenizer_path())
+    """Places of all documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = packed_documents(read_table(spark, data_dir, "documents"), tokenizer_file or tokenizer_path())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

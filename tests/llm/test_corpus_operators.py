@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import near_duplicates, sequence_packing, source_mixing, text_fingerprints
 from tessera.llm.elias_fano import EliasFano, encode
 
@@ -87,6 +88,21 @@ def test_tokens_word_by_word_equal_those_of_whole_texts(prose):
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_packed_sequences_hold_the_tokens_of_all_documents(spark, prose):
+    from tokenizers import Tokenizer
+
+    texts = [prose(n, n) for n in (3, 40, 40, 900, 3000)]
+    documents = spark.createDataFrame([(min(k, 3), t) for k, t in enumerate(texts)], "doc_id long, text string")
+    sequences = defaultdict(list)
+    for r in sorted(corpus_pipeline.pack_sequences(spark, documents, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id])
+        sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+    whole = Tokenizer.from_file(sequence_packing.tokenizer_path())
+    expected = Counter(i for t in texts for i in [*whole.encode(t, add_special_tokens=False).ids, sequence_packing.END_TOKEN])
+    assert Counter(i for ids in sequences.values() for i in ids) == expected
+    assert all(len(ids) <= sequence_packing.CAPACITY for ids in sequences.values())
+
+
 def test_sketches_recover_what_differs(prose):
     one, other = [prose(n, n) for n in (3, 50, 4000)], [prose(n, n + 1) for n in (3, 50, 4000)]
     a, b = text_fingerprints.paragraph_digests(one), text_fingerprints.paragraph_digests(other)
