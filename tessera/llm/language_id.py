@@ -6,8 +6,8 @@ sorted hash array per length, with one column of log-probabilities per language.
 is given to the language under which its cross-entropy per character is lowest.  It is
 rejected if even that is far above what texts of that language showed in training.
 
-Training counts at most about ``max_rows`` texts of each language, picked by a hash of the
-text; everything the driver collects comes from that sample.
+Training counts at most about ``max_rows`` different texts of each language, picked by a hash
+of the text; everything the driver collects comes from that sample.
 
 Defined results: null texts and texts without a letter are ``und`` with score 0, as is
 everything if there is nothing to learn from.  Repeated rows and other columns don't matter.
@@ -22,16 +22,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .holdout import id_remainder
+from .steps import stored
 from .word_hashes import lookup, row_sums
 
 UNKNOWN = "und"
 ORDER = 4
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 17
 _SLOTS = 22
 
 
@@ -162,12 +163,21 @@ def _smoothed(languages: list[str], runs: np.ndarray, lang: np.ndarray, counts:
     return model
 
 
+def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` different texts of each language at most, the same ones in every run.
+
+    The driver gets one count per language first, so that no other text is shuffled.
+    """
+    kinds = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()
+    share, keep = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6, F.lit(False)
+    for lang, n in kinds:
+        keep = keep | ((F.col("lang") == lang) & (share < max_rows / max(n, 1)))
+    return labelled.where(keep).distinct()
+
+
 def train_languages(labelled: DataFrame, max_rows: int = 2000, discount: float = 0.75) -> LanguageModel | None:
     """Fit the models on ``text`` and ``lang``; None if no row has both."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.least(F.lit(1.0), max_rows / F.count("*")).alias("_share"))
-    sample = (labelled.join(sizes, "lang")
-              .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("_share") * 1_000_000).select("text", "lang"))
+    sample = stored(_sample(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang"), max_rows), "sample")
     found = sample.mapInArrow(_counts, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     if found.empty:
         return None
@@ -183,40 +193,44 @@ def train_languages(labelled: DataFrame, max_rows: int = 2000, discount: float =
     return model
 
 
-def with_language(documents: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of each document, with its language and how sure that is.
+def language_of(documents: DataFrame, model: LanguageModel | None) -> Column:
+    """The language of each ``text`` and how sure that is, as a struct.
 
     ``score`` is the share of the best language when each one is weighed by its likelihood
     of 20 characters like the text's; ``rejected`` marks texts that fit no known language.
-    A kept column with the name of a result is replaced by it.
     """
-    keep = [c for c in keep if c not in ("lang_pred", "score", "entropy", "n_letters", "rejected")]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            n = batch.num_rows
-            lang, score, entropy = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n)
-            rejected, letters = np.ones(n, bool), np.zeros(n, np.int64)
-            if known is not None and n:
-                per_lang, letters = known.cross_entropy(batch.column(0))
-                best = per_lang.argmin(axis=1)
-                entropy = per_lang[np.arange(n), best]
-                score = 1 / np.exp(-20 * (per_lang - entropy[:, None])).sum(axis=1)
-                lang = np.array(known.languages, object)[best]
-                if known.usual is not None:
-                    above = entropy - known.usual[best]
-                    rejected = (above > 2.0) & (above * np.sqrt(letters) > 8 * known.spread[best])
-                lang[letters == 0], score[letters == 0], rejected[letters == 0] = UNKNOWN, 0.0, True
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(lang, pa.string()), pa.array(score), pa.array(entropy), pa.array(letters), pa.array(rejected)],
-                names=[*batch.schema.names[1:], "lang_pred", "score", "entropy", "n_letters", "rejected"])
-
-    schema = documents.select(*keep).schema
-    for name, kind in (("lang_pred", "string"), ("score", "double"), ("entropy", "double"), ("n_letters", "long"), ("rejected", "boolean")):
-        schema = schema.add(name, kind)
-    return documents.select(F.col("text").alias("_text"), *keep).mapInArrow(run, schema)
+    @F.arrow_udf("lang_pred string, score double, entropy double, n_letters long, rejected boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        known, n = shared.value, len(texts)
+        lang, score, entropy = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n)
+        rejected, letters = np.ones(n, bool), np.zeros(n, np.int64)
+        if known is not None and n:
+            per_lang, letters = known.cross_entropy(texts)
+            best = per_lang.argmin(axis=1)
+            entropy = per_lang[np.arange(n), best]
+            score = 1 / np.exp(-20 * (per_lang - entropy[:, None])).sum(axis=1)
+            lang = np.array(known.languages, object)[best]
+            if known.usual is not None:
+                above = entropy - known.usual[best]
+                rejected = (above > 2.0) & (above * np.sqrt(letters) > 8 * known.spread[best])
+            none = ~pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
+            lang[none], score[none], rejected[none] = UNKNOWN, 0.0, True
+        return pa.StructArray.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(score), pa.array(entropy), pa.array(letters), pa.array(rejected)],
+            names=["lang_pred", "score", "entropy", "n_letters", "rejected"])
+
+    return judge(F.col("text"))
+
+
+def with_language(documents: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of each document with the fields of ``language_of``.
+
+    A kept column with the name of a result is replaced by it.
+    """
+    keep = [c for c in keep if c not in ("lang_pred", "score", "entropy", "n_letters", "rejected")]
+    return documents.select(*keep, language_of(documents, model).alias("_language")).select(*keep, "_language.*")
 
 
 def language_id_job(spark, data_dir):

@@ -132,8 +132,8 @@ class Shard:
 
 
 @lru_cache(maxsize=4096)
-def _open_shard(path: str) -> Shard | None:
-    return Shard(path) if os.path.exists(path) else None
+def _open_shard(path: str) -> Shard:
+    return Shard(path)
 
 
 @dataclass
@@ -145,13 +145,17 @@ class LanguageModel:
     tokens: int
     kinds: int
     singles: int
+    written: frozenset[int]
 
     def _shards(self, ordered: np.ndarray) -> Iterator[tuple[Shard, slice]]:
-        """The files that ascending words are in, with the stretch of words of each."""
+        """The files that ascending words are in, with the stretch of words of each.
+
+        A file that was written but is not found here is an error: its words are not unknown.
+        """
         cuts = np.searchsorted(_shard(ordered, self.shards), np.arange(self.shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            if (shard := _open_shard(f"{self.folder}/{k:05d}")) is not None:
-                yield shard, slice(cuts[k], cuts[k + 1])
+            if k in self.written:
+                yield _open_shard(f"{self.folder}/{k:05d}"), slice(cuts[k], cuts[k + 1])
 
     def log10_probs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Training count of each token, and its probability after the token before it."""
@@ -204,11 +208,12 @@ def train_language_model(texts: DataFrame, folder: str | None = None, shards: in
         for shard, rows in found.items():
             levels, counts = _levels(rows)
             _write(levels, f"{folder}/{shard:05d}")
-            yield pa.RecordBatch.from_pydict({"tokens": [int(counts.sum())], "kinds": [len(counts)], "singles": [int((counts == 1).sum())]})
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [int(counts.sum())], "kinds": [len(counts)], "singles": [int((counts == 1).sum())]})
 
     counted = _count_pairs(texts, shards).repartitionById(shards, F.col("shard"))
-    totals = counted.mapInArrow(build, "tokens long, kinds long, singles long").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "kinds", "singles")]).first()
-    return LanguageModel(folder, shards, *totals)
+    built = counted.mapInArrow(build, "shard long, tokens long, kinds long, singles long")
+    *totals, written = built.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "kinds", "singles")], F.collect_list("shard")).first()
+    return LanguageModel(folder, shards, *totals, frozenset(written))
 
 
 def with_scores(documents: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

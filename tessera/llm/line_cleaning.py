@@ -17,7 +17,9 @@ from ..sources.tables import read_table
 
 SYMBOLS = "[#*$%&|<>]"
 #: Characters that end a sentence, with closing quotes and brackets allowed after them.
-SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*\s*$"
+SENTENCE_END = r"[.!?…。！？।॥۔؟:;][\"'”’»)\]]*\s*$"
+#: A sentence end with more text after it.
+WITHIN = r"[.!?…।॥۔؟][\s\"'”’»)]"
 #: Marks that separate the entries of menus and breadcrumb trails.
 MENU_MARK = r"(?:^|\s)[|»›>·•/](?:\s|$)"
 #: Phrases that site templates repeat around the text proper.
@@ -28,22 +30,29 @@ BOILERPLATE = (
 )
 
 
-def _bad_line(line: Column) -> Column:
+def _bad_line(line: Column, in_prose: Column) -> Column:
     """True if a line fails the punctuation, the navigation or the boilerplate rule.
 
     Punctuation: over 15% of a line's characters are neither letters, digits nor blanks,
-    or a line of 12 words or more has no sentence end within it nor at its end.
+    or a line of 12 words or more has no sentence end within it nor at its end, and its
+    paragraph has none either (``in_prose`` is false): prose wrapped into lines stays whole.
     Navigation: three menu marks or more.  Boilerplate: a known phrase on a line of under
     200 characters; longer lines are prose that may well mention one.
     """
     marks = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""))
     ends = F.right(line, F.lit(6)).rlike(SENTENCE_END)
-    unpunctuated = ~ends & ~line.rlike(r"[.!?…][\s\"'”’»)]") & line.rlike(r"(?:\S+\s+){11}\S")
+    unpunctuated = ~in_prose & ~ends & ~line.rlike(WITHIN) & line.rlike(r"(?:\S+\s+){11}\S")
     menu = (marks >= 3) & (F.regexp_count(line, F.lit(MENU_MARK)) >= 3)
     boilerplate = (F.length(line) < 200) & line.rlike(BOILERPLATE)
     return ((marks * 100 > F.length(line) * 15) & (marks > 2)) | unpunctuated | menu | boilerplate
 
 
+def _good_lines(paragraph: Column) -> Column:
+    """Lines of a paragraph that hold a word and pass all rules."""
+    prose = paragraph.rlike(WITHIN) | F.right(paragraph, F.lit(6)).rlike(SENTENCE_END)
+    return F.filter(F.split(paragraph, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]") & ~_bad_line(s, prose))
+
+
 def _newly_covered(starts: Column, width: int) -> Column:
     """Number of places covered by runs of ``width`` at the ascending ``starts``."""
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
@@ -90,7 +99,7 @@ def clean_lines(documents: DataFrame, text: str = "text", most_lost: float = 0.5
     df = df.select(*carried, body.alias("_text"),
                    F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("_words"),
                    F.filter(F.split(body, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
-    df = df.withColumn("_good", F.filter("_lines", lambda s: ~_bad_line(s)))
+    df = df.withColumn("_good", F.flatten(F.transform(F.split("_text", r"\n[\x20\x09-\x0D]*\n"), _good_lines)))
     df = _with_repeated_words(df)
     n_words, chars = F.size("_words").cast("long"), F.length(F.array_join("_words", "")).cast("long")
     clean = F.array_join("_good", "\n")

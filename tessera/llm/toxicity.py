@@ -9,8 +9,8 @@ for neither.  A text's score compares its log-likelihoods under both models per
 Training reads at most ``max_rows`` labelled texts of each class, picked by a hash of
 the text; everything the driver collects comes from that sample.
 
-Defined results: null and empty texts score 0 (not toxic), and so does everything if the
-labels hold no toxic or no ordinary text.  Repeated rows and other columns do not matter.
+Defined results: null and empty texts have no evidence and a score below 0.05; everything
+scores 0 if the labels hold no toxic or no ordinary text.  Repeated rows and other columns do not matter.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -177,25 +177,27 @@ def _cut(evidence: np.ndarray, toxic: np.ndarray, false_alarm: float = 3.0) -> f
     return float((max(evidence[best], 0) + evidence[best + 1]) / 2)
 
 
+def toxicity_of(documents: DataFrame, model: ToxicityModel) -> Column:
+    """Mean evidence and score of each ``text``, as a struct."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("evidence double, score double")
+    def judge(texts: pa.Array) -> pa.Array:
+        data, offsets = text_buffers(texts)
+        found = [shared.value.evidence(data, offsets[lo:hi + 1]) for lo, hi in row_blocks(offsets)]
+        evidence = np.concatenate([np.zeros(0), *found])
+        return pa.StructArray.from_arrays([pa.array(evidence), pa.array(shared.value.score(evidence))], names=["evidence", "score"])
+
+    return judge(F.col("text"))
+
+
 def with_evidence(documents: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of each document, with its mean evidence and score.
 
     A kept column with the name of a result is replaced by it.
     """
     keep = [c for c in keep if c not in ("evidence", "score")]
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffers(batch.column(0))
-            found = [shared.value.evidence(data, offsets[lo:hi + 1]) for lo, hi in row_blocks(offsets)]
-            evidence = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(evidence), pa.array(shared.value.score(evidence))],
-                names=[*batch.schema.names[1:], "evidence", "score"])
-
-    kept = documents.select(*keep).schema
-    return documents.select(F.col("text").alias("_text"), *keep).mapInArrow(run, kept.add("evidence", "double").add("score", "double"))
+    return documents.select(*keep, toxicity_of(documents, model).alias("_toxicity")).select(*keep, "_toxicity.*")
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:

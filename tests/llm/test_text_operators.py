@@ -114,3 +114,39 @@ def test_url_rules_list_and_odd_urls(spark):
     assert [(r.rule, r.verdict) for r in got] == [
         ("example.org/en/1", "block"), ("example.org/es/", "block"), ("org/", "allow"), ("com/de/", "block"), (None, "block"),
         (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow")]
+
+
+def test_wrapped_prose_and_other_full_stops_stay(spark, prose):
+    texts = [textwrap.fill(" ".join(prose(200, 3).replace(".", "").split()) + ".", 72), "\n".join(prose(20, k).replace(".", "") + "।" for k in range(5)),
+             "\n".join(prose(20, k).replace(".", "") + "۔" for k in range(5))]
+    got = line_cleaning.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [(r.clean_text, r.kept) for r in got] == [(t, True) for t in texts]
+
+
+def test_base_measures_against_plain_python(spark, prose):
+    texts = ["a #b\n\x0ba #b\n a #b\n\n\n", "é <x> | & 5%$", prose(30, 1), None, "\t\n"]
+    got = line_cleaning.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    for row, text in zip(got, [t or "" for t in texts]):
+        words = text.encode().split()
+        lines = [line for line in text.split("\n") if line.encode().split()]
+        assert (row.word_chars, row.n_symbols, row.n_dup_lines) == (
+            sum(len(w.decode()) for w in words), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)))
+
+
+def test_marks_without_letters_are_no_language(spark):
+    model = language_id.train_languages(spark.createDataFrame([("der wind weht", "n"), ("la mer", "s")], "text string, lang string"))
+    got = language_id.with_language(spark.createDataFrame([("❤️ 5",)], "text string"), model, []).first()
+    assert (got.lang_pred, got.score, got.rejected) == ("und", 0.0, True)
+
+
+def test_copies_of_a_text_count_once_in_training(spark):
+    rows = spark.range(5000).selectExpr("'la mer est calme' text", "'s' lang").union(spark.createDataFrame([("der wind", "n")], "text string, lang string"))
+    assert language_id._sample(rows, 100).count() == 2
+
+
+def test_a_missing_file_of_the_language_model_is_an_error(spark, prose, tmp_path):
+    texts = spark.createDataFrame([(prose(50, 1),)], "text string")
+    model = language_model.train_language_model(texts, str(tmp_path / "whole"), shards=2)
+    model.folder = str(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="elsewhere"):
+        language_model.with_scores(texts, model, []).collect()
