@@ -3,36 +3,31 @@
 Each stage is a function of (spark, documents, data folder).  Its result is stored as
 Parquet and read again as the next stage's documents, so a stage that fails can be run
 again by itself.  All stages but the last return documents with their columns as they were.
+Documents without any letter, null texts among them, go with the unknown languages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.llm.language_id import train_languages, with_language
+from tessera.llm.language_id import language_of, train_languages
 from tessera.llm.near_duplicates import drop_near_duplicates
 from tessera.llm.sequence_packing import packed_documents, tokenizer_path
 from tessera.llm.source_mixing import mix_documents
-from tessera.llm.toxicity import THRESHOLD, labelled_texts, train_toxicity, with_evidence
+from tessera.llm.toxicity import THRESHOLD, labelled_texts, toxicity_of, train_toxicity
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 
-def _whole_rows(documents: DataFrame) -> DataFrame:
-    """The text beside the packed row, so that results cannot clash with its columns."""
-    return documents.select("text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
-
-
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that read like those labelled toxic."""
     model = train_toxicity(labelled_texts(documents, read_table(spark, data_dir, "labels")))
-    return with_evidence(_whole_rows(documents), model, ["_row"]).where(F.col("score") < THRESHOLD).select("_row.*")
+    return documents.where(toxicity_of(documents, model)["score"] < THRESHOLD)
 
 
 def drop_unknown_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents without letters, and those that fit none of the known languages."""
-    return with_language(_whole_rows(documents), train_languages(documents), ["_row"]).where("NOT rejected").select("_row.*")
+    return documents.where(~language_of(documents, train_languages(documents))["rejected"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
