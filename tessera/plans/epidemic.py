@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import int32_text, number_text, ratio
+from ..functions.numbers import int32_text, int64_text, not_nan, number_text, ratio
 from ..sources.tables import read_table
 
 KEY = ["location", "date"]
@@ -161,6 +161,37 @@ def weekly_case_growth(deaths: DataFrame) -> DataFrame:
     )
 
 
+def seven_day_incidence(deaths: DataFrame) -> DataFrame:
+    """Per real location and day, the new cases of the last seven calendar days and how many
+    that makes per 100,000 people.
+
+    Repeated and revised reports of a day count as one, with the largest value of each
+    column.  The sum spans days, not rows, so a missing day adds nothing and moves nothing.
+    It runs on one row per day, whatever share of the reports a location holds.
+    """
+    daily = _real(deaths).where(F.col("date").isNotNull()).groupBy(*KEY).agg(
+        F.max(not_nan("new_cases")).alias("new_cases"), F.max(not_nan("population")).alias("population"))
+    week = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(-6, Window.currentRow)
+    summed = daily.select(*KEY, "population", F.sum("new_cases").over(week).alias("cases_7d"))
+    return summed.withColumn("incidence", ratio(F.col("cases_7d") * 100_000, "population"))
+
+
+def epidemic_daily_panel(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """One numeric row per location and day that either table reports.
+
+    Every column takes the largest value among the day's rows, so repeated and revised rows
+    become one.  Both tables are stacked and grouped once: a day that only one of them has
+    stays, with NULL in the other's columns, and no join multiplies rows.  Days without a
+    continent in any row are pre-aggregated ones and are left out.
+    """
+    measures = {"population": not_nan, "total_cases": not_nan, "new_cases": not_nan, "total_deaths": int64_text, "new_deaths": int64_text}
+    doses = ("new_vaccinations", "total_vaccinations", "people_vaccinated")
+    stacked = deaths.select(*KEY, "continent", *[read(c).alias(c) for c, read in measures.items()]).unionByName(
+        vaccinations.select(*KEY, "continent", *[int64_text(c).alias(c) for c in doses]), allowMissingColumns=True)
+    return (stacked.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in ("continent", *measures, *doses)])
+            .where(F.col("continent").isNotNull()))
+
+
 def _world_measures(scale: float) -> list:
     cases = F.sum("new_cases")
     died = F.sum(int32_text("new_deaths")).cast("bigint")
@@ -372,6 +403,14 @@ def weekly_case_growth_job(spark, data_dir):
     return weekly_case_growth(_d(spark, data_dir))
 
 
+def seven_day_incidence_job(spark, data_dir):
+    return seven_day_incidence(_d(spark, data_dir))
+
+
+def epidemic_daily_panel_job(spark, data_dir):
+    return epidemic_daily_panel(*_dv(spark, data_dir))
+
+
 def daily_totals_job(spark, data_dir):
     return daily_totals(_d(spark, data_dir))
 

@@ -23,7 +23,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import parts_from_right, split_at_first
+from ..functions.text import UNICODE_SPACE, parts_from_right, split_at_first, ustrip
+from ..operators.medians import value_spread
 from ..operators.skew import hot_keys, salted_join
 from ..session import checkpoint_root
 from ..sources.tables import read_table
@@ -279,6 +280,41 @@ def parcel_sale_history(clean: DataFrame) -> DataFrame:
     ).orderBy("parcel_id")
 
 
+def city_price_trend(clean: DataFrame) -> DataFrame:
+    """Per city and calendar year of the cleaned sales, their number, the exact median price
+    and its change from the year before (NULL if the city has no sale in that year).
+
+    Sales without a city, day or positive price are left out.  Cities are compared upper-cased
+    and without white space around them.
+    """
+    price = F.col("sale_price")
+    usable = F.col("property_split_address").isNotNull() & (price > 0) & (price < float("inf"))
+    sales = clean.where(usable).select(
+        F.upper(ustrip("property_split_city")).alias("city"), F.year("sale_date_converted").alias("sale_year"), "sale_price"
+    ).where((F.col("city") != "") & F.col("sale_year").isNotNull())
+    yearly = value_spread(sales, ["city", "sale_year"], "sale_price")
+    year_before = Window.partitionBy("city").orderBy("sale_year").rangeBetween(-1, -1)
+    return yearly.select(
+        "city", "sale_year", F.col("n").alias("n_sales"), F.col("median").alias("median_price"),
+        (F.col("median") / F.first("median").over(year_before) - 1).alias("price_change"))
+
+
+def parcel_address_conflicts(df: DataFrame) -> DataFrame:
+    """Parcels recorded under two or more different property addresses, with the number of
+    their sales that lack one and the address that ``fill_property_address`` gives those.
+
+    Addresses that differ only in case or white space are the same.  Rows are first reduced
+    to one per parcel and address, so a crowded parcel is combined before any shuffle.
+    """
+    address = F.col("property_address")
+    plain = F.lower(F.trim(F.regexp_replace(address, f"{UNICODE_SPACE}+", " ")))
+    each = df.where(F.col("parcel_id").isNotNull()).groupBy("parcel_id", plain.alias("_plain")).agg(
+        F.count(F.when(address.isNull(), 1)).alias("_missing"), F.min(address).alias("_lowest"))
+    return each.groupBy("parcel_id").agg(
+        F.count("_plain").alias("n_addresses"), F.sum("_missing").alias("n_missing"), F.min("_lowest").alias("fill_address")
+    ).where(F.col("n_addresses") > 1)
+
+
 # Jobs over a data folder ------------------------------------------------------------
 
 def _h(spark, data_dir):
@@ -337,6 +373,14 @@ def parcel_sale_history_job(spark, data_dir):
     return parcel_sale_history(cleaned_sale_rows(_h(spark, data_dir)))
 
 
+def city_price_trend_job(spark, data_dir):
+    return city_price_trend(cleaned_sale_rows(_h(spark, data_dir)).transform(split_property_address))
+
+
+def parcel_address_conflicts_job(spark, data_dir):
+    return parcel_address_conflicts(_h(spark, data_dir))
+
+
 def clean_housing_job(spark, data_dir, output: str | None = None):
     """Clean the housing table into a new location and read the result back."""
     from ..session import new_work_dir

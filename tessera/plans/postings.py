@@ -24,6 +24,7 @@ from ..functions.text import (
     dash_dollar_pairs, first_number, form_encode, remove_all, strip_non_ascii, ustrip,
 )
 from ..operators.extract import FieldSpec, RecordSpec, extract_records
+from ..sources.replaced import replace_csv, settle
 from ..sources.tables import read_table
 
 
@@ -44,6 +45,7 @@ class BoardSelectors:
     salary: str = ".css-19j1a75"
     benefits: str = ".css-8tnble"
     description: str = "#jobDescriptionText"
+    result_count: str = ".jobsearch-JobCountAndSortPane-jobCount"
 
 
 DEFAULT = BoardSelectors()
@@ -71,6 +73,13 @@ def page_counts(searches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def page_result_counts(result_pages: DataFrame, sel: BoardSelectors = DEFAULT, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The result count that each stored page announces, and how many full pages that makes."""
+    spec = RecordSpec(fields=(FieldSpec("count_text", (sel.result_count,), scope="page"),))
+    found = extract_records(result_pages, spec, keep=["page_id", "search_id"], url_col=None)
+    return found.withColumn("n_pages", F.floor(first_number("count_text") / F.lit(page_size)).try_cast("int"))
+
+
 def _template_pieces(template: str) -> list:
     pieces, rest = [], template
     while rest:
@@ -376,6 +385,7 @@ def append_csv(df: DataFrame, path: str, headers, mode: str = "append") -> int:
 
 
 def read_csv(spark: SparkSession, path: str, headers) -> DataFrame:
+    settle(spark, path)
     schema = ", ".join(f"`{h}` STRING" for h in headers)
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
@@ -392,12 +402,30 @@ def export_job_tables(spark: SparkSession, result_pages: DataFrame, detail_pages
     )
 
 
+def replace_job_tables(spark: SparkSession, result_pages: DataFrame, detail_pages: DataFrame, out_dir: str,
+                       sel: BoardSelectors = DEFAULT) -> DataFrame:
+    """Write the listings and details of all stored pages in place of what ``out_dir``/job_lst
+    and ``out_dir``/job_details_list held, and report how many records each holds now.
+
+    Earlier contents move to folders beside them (see ``sources/replaced.py``)."""
+    options, stored = CSV_OPTIONS | {"quoteAll": "true", "maxRecordsPerFile": "1000000"}, []
+    for name, rows, headers in (("job_lst", job_listings(result_pages, sel), LISTING_HEADERS),
+                                ("job_details_list", job_details(detail_pages, sel), DETAIL_HEADERS)):
+        replace_csv(with_headers(rows, headers), f"{out_dir}/{name}", options)
+        stored.append((name, read_csv(spark, f"{out_dir}/{name}", headers).count()))
+    return spark.createDataFrame(stored, "output_name string, rows_stored bigint")
+
+
 # Jobs over a data folder ------------------------------------------------------------
 
 def page_counts_job(spark, data_dir):
     return page_counts(read_table(spark, data_dir, "searches"))
 
 
+def page_result_counts_job(spark, data_dir):
+    return page_result_counts(read_table(spark, data_dir, "result_pages"))
+
+
 def search_urls_job(spark, data_dir):
     return search_urls(read_table(spark, data_dir, "searches"))
 

@@ -16,6 +16,7 @@ EPIDEMIC_SQL = [
     "location_infection_rate", "location_death_rate", "peak_infection", "continent_death_count",
     "daily_totals", "global_totals", "vaccination_rate", "rolling_vaccinations",
     "latest_vaccination_coverage", "epidemic_key_check", "continent_deaths_per_population", "weekly_case_growth",
+    "seven_day_incidence", "epidemic_daily_panel",
 ]
 
 

@@ -14,6 +14,7 @@ HOUSING_SQL = [
     "standardize_sale_date", "sales_by_parcel", "fill_candidates", "fill_property_address",
     "split_property_address", "split_owner_address", "sold_as_vacant_counts", "recode_sold_as_vacant",
     "recoded_vacant_counts", "deduplicate_sales", "duplicate_sales", "drop_unused_columns", "clean_housing", "parcel_sale_history",
+    "city_price_trend", "parcel_address_conflicts",
 ]
 
 

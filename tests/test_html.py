@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from expected import work_mode
 from tessera.operators import html_dom
 from tessera.plans import postings, web
 
@@ -120,8 +121,7 @@ def test_cards_round_trip(spark):
         for pos, c in enumerate(cards):
             post = None if label is None else (label + age).replace(label, "").replace("ago", "").strip()
             loc = c["location"]
-            m = __import__("re").match(r"(Hybrid remote|Remote)?\s*in\s*(.*?)$", loc)
-            place, mode = (m.group(2), m.group(1)) if m else (loc.strip(), None)
+            place, mode = work_mode(loc)
             expected.append((page_id, pos, c["title"], "https://jobs.example.test" + c["href"], c["job_id"],
                              c["company"], loc, place, mode, post))
     df = spark.createDataFrame(pages, "page_id bigint, search_id bigint, url string, html string, fetched_at timestamp_ntz")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from expected import dash_pairs
+from expected import dash_pairs, work_mode
 from compare import data_dir, duckdb_rows, same_rows
 from tessera.plans import documents, postings
 from tessera.plans.reference_sql import reference_sql
@@ -199,20 +199,11 @@ def test_salary_ranges_match_python(spark, details):
         assert (r.salary_min, r.salary_max, r.pay_period) == parse(r.salary), r.salary
 
 
-def py_work_mode(text):
-    if text is None:
-        return None, None
-    m = re.fullmatch(r"(Hybrid remote|Remote)?\s*in\s*([^\n]*)", text)
-    if m:
-        return m.group(2), m.group(1)
-    return text.strip(), None
-
-
 def test_split_work_mode_matches_python(spark):
     rows = postings.split_work_mode_job(spark, data_dir("odd")).collect()
     assert rows
     for r in rows:
-        assert (r.job_location, r.work_mode) == py_work_mode(r.location_text), r
+        assert (r.job_location, r.work_mode) == (work_mode(r.location_text) if r.location_text is not None else (None, None)), r
 
 
 def test_clean_post_date_matches_python(spark):
