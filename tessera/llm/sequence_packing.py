@@ -13,14 +13,17 @@ packed each; an empty table gives no sequences.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,21 +38,32 @@ PIECES = "piece integer, start long, length long, ids binary"
 
 
 class WordTokenizer:
-    """Token ids of texts, remembering the ids of words seen before.
+    """Token ids of texts, remembering the ids of words and of their parts.
 
     Tokenizers that treat words apart are asked once per word, for many words at a time:
-    a mark between the words tells where the ids of one end.  Other tokenizers get whole
-    texts.  The memory holds ``most_words`` words; later new words are looked up each time.
+    a mark between the words tells where the ids of one end.  Where the tokenizer also has a
+    rule that splits words into runs of letters, digits and marks, it is asked for those runs,
+    as there are far fewer of them.  Other tokenizers get whole texts.  The memory holds
+    ``most_words`` entries; what is new later is looked up each time.
     """
 
-    MARK = "~"
+    MARK = b"~"
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words, self.known = Tokenizer.from_file(path), most_words, {}
         self.mark = self._ids("~")
         self.apart = self._ids("a ~ b") == self._ids("a") + self.mark + self._ids("b") and len(self.mark) == 1
+        self.any_case = self._ids("ABC'S") == self._ids("abc's")
+        self.parts = self._parts_rule()
+
+    def _parts_rule(self) -> regex.Pattern | None:
+        """The rule by which the tokenizer itself splits words, if it drops all else."""
+        first = (json.loads(self.tokenizer.to_str()).get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
+        if first.get("type") != "Split" or first["behavior"] != "Removed" or not first["invert"] or not self.any_case:
+            return None
+        return regex.compile(first["pattern"]["Regex"])
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -58,24 +72,42 @@ class WordTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.apart:
             return [np.array(self._ids(t), "<u4").tobytes() for t in texts]
-        words = [t.encode().split() for t in texts]
+        words = [self._split(t.encode()) for t in texts]
         known = self.known
-        new = list({w for ws in words for w in ws if w not in known})
+        new = {w for ws in words for w in ws if w not in known}
         if new:
-            fresh = self._encode_words(new)
+            fresh = self._new_words(new)
             if len(known) + len(fresh) <= self.most_words:
                 known.update(fresh)
             else:
-                known = {**fresh, **{w: known[w] for ws in words for w in ws if w in known}}
+                known = ChainMap(fresh, known)
         return [b"".join([known[w] for w in ws]) for ws in words]
 
+    def _split(self, text: bytes) -> list[bytes]:
+        if self.any_case and b"<|" in text:  # names of special tokens keep their case
+            return [w if b"<|" in w else w.lower() for w in text.split()]
+        return (text.lower() if self.any_case else text).split()
+
+    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words, and of their parts, that are not in the memory."""
+        split = {}
+        if self.parts:
+            for word in words:
+                if not word.isalpha() and b"<|" not in word and is_normalized("NFC", text := word.decode()):
+                    split[word] = [part.encode() for part in self.parts.findall(text)]
+        asked = {w for w in words if w not in split}
+        asked.update(part for parts in split.values() for part in parts if part not in self.known)
+        out = self._encode_words(list(asked))
+        for word, parts in split.items():
+            out[word] = b"".join([out[part] if part in asked else self.known[part] for part in parts])
+        return out
+
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        special = (self.MARK.encode(), b"<|")
-        plain = [w for w in words if not any(s in w for s in special)]
-        out = {w: np.array(self._ids(w.decode()), "<u4").tobytes() for w in words if any(s in w for s in special)}
+        plain = [w for w in words if self.MARK not in w and b"<|" not in w]
+        out = {w: np.array(self._ids(w.decode()), "<u4").tobytes() for w in set(words).difference(plain)}
         for lo in range(0, len(plain), 20_000):
             part = plain[lo:lo + 20_000]
-            ids = np.array(self._ids(f" {self.MARK} ".join(w.decode() for w in part)), "<u4")
+            ids = np.array(self._ids(b" ~ ".join(part).decode()), "<u4")
             ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
             raw, start = ids.tobytes(), 0
             for word, end in zip(part, ends, strict=True):
