@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 from bisect import bisect_left, insort
-from collections import ChainMap, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -75,12 +75,10 @@ class WordTokenizer:
         words = [self._split(t.encode()) for t in texts]
         known = self.known
         new = {w for ws in words for w in ws if w not in known}
-        if new:
-            fresh = self._new_words(new)
-            if len(known) + len(fresh) <= self.most_words:
-                known.update(fresh)
-            else:
-                known = ChainMap(fresh, known)
+        fresh = self._new_words(new) if new else {}
+        if len(known) + len(fresh) > self.most_words:
+            return [b"".join([known[w] if w in known else fresh[w] for w in ws]) for ws in words]
+        known.update(fresh)
         return [b"".join([known[w] for w in ws]) for ws in words]
 
     def _split(self, text: bytes) -> list[bytes]:
@@ -93,7 +91,7 @@ class WordTokenizer:
         split = {}
         if self.parts:
             for word in words:
-                if not word.isalpha() and b"<|" not in word and is_normalized("NFC", text := word.decode()):
+                if not (text := word.decode()).isalpha() and b"<|" not in word and is_normalized("NFC", text):
                     split[word] = [part.encode() for part in self.parts.findall(text)]
         asked = {w for w in words if w not in split}
         asked.update(part for parts in split.values() for part in parts if part not in self.known)
