@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .holdout import id_remainder
 from .steps import stored
-from .word_hashes import lookup, row_sums
+from .word_hashes import lookup, row_blocks, row_sums, text_buffers
 
 UNKNOWN = "und"
 ORDER = 4
-BLOCK_CHARS = 1 << 17
+BLOCK_BYTES = 1 << 17
 _SLOTS = 22
 
 
@@ -46,14 +46,12 @@ def letter_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Texts are lower-cased and anything but letters becomes a single blank.
     """
-    texts = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\p{L}\p{M}]+", " "))
-    sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    lo, ends = 0, np.concatenate([[0], np.cumsum(sizes)])
-    while lo < len(sizes):
-        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + BLOCK_CHARS, "right")) - 1)
-        chars = np.frombuffer("".join(texts[lo:hi].to_pylist()).encode("utf-32-le"), np.uint32)
+    texts = texts.fill_null("")
+    for lo, hi in row_blocks(text_buffers(texts)[1], BLOCK_BYTES):
+        part = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts[lo:hi]), r"[^\p{L}\p{M}]+", " "))
+        rows = np.append(0, np.cumsum(pc.utf8_length(part).to_numpy(zero_copy_only=False).astype(np.int64)))
+        chars = np.frombuffer("".join(part.to_pylist()).encode("utf-32-le"), np.uint32)
         chars = ((chars ^ (chars >> 16)) & 0xFFFF).astype(np.uint64)
-        rows = ends[lo:hi + 1] - ends[lo]
         row_start = np.repeat(rows[:-1], np.diff(rows))
         runs, at = chars.copy(), np.arange(len(chars))
         for back in range(1, ORDER):
@@ -62,7 +60,6 @@ def letter_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             earlier[at - back < row_start] = ord(" ")
             runs |= earlier << np.uint64(16 * back)
         yield runs, rows
-        lo = hi
 
 
 @dataclass
