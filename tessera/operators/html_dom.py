@@ -265,11 +265,29 @@ def _without_dots(path: str) -> str:
     """The path with its ``.`` and ``..`` segments carried out."""
     out, parts = [], path.split("/")
     for part in parts[1:]:
+        plain = part.replace("%2e", ".").replace("%2E", ".")
+        part = plain if plain in (".", "..") else part
         if part == "..":
             out = out[:-1]
         elif part != ".":
             out.append(part)
-    return "/" + "/".join(out + [""] * (parts[-1] in (".", "..")))
+    return "/" + "/".join(out + [""] * (parts[-1].lower().replace("%2e", ".") in (".", "..")))
+
+
+def _joined(base: str, value: str) -> str:
+    """``value`` placed on the page ``base``, with empty path segments and fragments kept."""
+    page = base.split("#", 1)[0]
+    found = re.match(r"([A-Za-z][A-Za-z0-9+.-]*:)//([^/?]*)([^?]*)", page)
+    if found is None or re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", value):
+        return urljoin(base, value) if value else page
+    scheme, authority, path = found.groups()
+    if value[:1] in ("", "#"):
+        return page + value
+    if value.startswith("//"):
+        return scheme + value
+    if value[0] == "?":
+        return f"{scheme}//{authority}{path}{value}"
+    return f"{scheme}//{authority}{'' if value[0] == '/' else path.rpartition('/')[0] + '/'}{value}"
 
 
 def resolve_url(base: str | None, href: str | None) -> str | None:
@@ -289,13 +307,7 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
             head = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", value)
             if head is None or head.group(0)[:-1].lower() in _SPECIAL_PORTS:
                 value = value.replace("\\", "/")
-        page = (base or "").split("#", 1)[0]
-        if value == "":
-            joined = page
-        elif value.startswith("?"):
-            joined = page.split("?", 1)[0] + value
-        else:
-            joined = urljoin(base or "", value) if base else value
+        joined = _joined(base or "", value)
         parts = urlsplit(joined)
         scheme = parts.scheme.lower()
         if not scheme:
@@ -307,7 +319,9 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
         if not host:
             return raw
         try:
-            host = host.encode("idna").decode("ascii") if not host.isascii() else host.lower()
+            # the codec turns sharp s and final sigma into other letters, which are hosts of their own
+            labels = [f"xn--{x.encode('punycode').decode()}" if set(x) & set("ßς") else x.encode("idna").decode() for x in host.split(".")]
+            host = host.lower() if host.isascii() else ".".join(labels)
         except UnicodeError:
             return raw
         host = f"[{host}]" if ":" in host else host

@@ -61,6 +61,12 @@ def test_class_selector_matches_any_token():
     ("http://a.example/x", "HTTP://a.example:8080", "http://a.example:8080/"),
     ("https://a.example/x", "mailto:me@example.test", "mailto:me@example.test"),
     ("https://a.example/x", "\\\\b.example\\p", "https://b.example/p"),
+    ("https://a.example/x?q=1#f", "#", "https://a.example/x?q=1#"),
+    ("https://a.example/x//y", "z", "https://a.example/x//z"),
+    ("https://a.example/x/y", "%2e%2e/c", "https://a.example/c"),
+    ("https://a.example/x?u=/a/b", "z?k=a/../b#c", "https://a.example/z?k=a/../b#c"),
+    ("https://a.example/x", "https://straße.example/", "https://xn--strae-oqa.example/"),
+    ("https://a.example/x/y?p", "", "https://a.example/x/y?p"),
 ])
 def test_resolve_url(base, href, expected):
     assert html_dom.resolve_url(base, href) == expected
