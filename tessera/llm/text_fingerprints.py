@@ -81,9 +81,9 @@ class Sketches:
             where.append(cell)
         return np.concatenate(where)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Number of digests recovered from each row, and whether those were all."""
-        found, cells = np.zeros(self.rows, np.int64), np.arange(len(self.count))
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Recovered digests, their rows and signs, and for each row whether those were all."""
+        found, cells = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], np.arange(len(self.count))
         while len(cells):
             single = cells[np.abs(self.count[cells]) == 1]
             sign = self.count[single]
@@ -92,10 +92,10 @@ class Sketches:
             digest, sign, row = digest[pure], sign[pure], np.searchsorted(self.start, single[pure], "right") - 1
             _, once = np.unique(mix64(digest ^ mix64(row.astype(np.uint64))), return_index=True)
             digest, sign, row = digest[once], sign[once], row[once]
-            found += np.bincount(row, minlength=self.rows)
+            found.append((digest, row, sign))
             cells = np.unique(self.add(digest, row, -sign))
         left = np.concatenate([[0], np.cumsum((self.count != 0) | (self.digests != 0))])
-        return found, left[self.start[1:]] == left[self.start[:-1]]
+        return *map(np.concatenate, zip(*found)), left[self.start[1:]] == left[self.start[:-1]]
 
     def strings(self) -> list[str]:
         """The sketches as text; all rows have the same number of cells."""
@@ -111,10 +111,13 @@ def fingerprints(digests: np.ndarray, row: np.ndarray, rows: int) -> list[str]:
     return sketches.strings()
 
 
-def likeness(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], rows: int) -> np.ndarray:
-    """Share of paragraphs that two versions have in common, for many pairs at once."""
-    total = np.bincount(one[1], minlength=rows) + np.bincount(other[1], minlength=rows)
-    differ, todo, cells = np.zeros(rows, np.int64), np.arange(rows), CELLS
+def differing_digests(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray],
+                      rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests that only one of two versions has, for many pairs at once.
+
+    With each digest come the number of its pair and its side: 1 for the first version, -1 for the other.
+    """
+    recovered, todo, cells = [], np.arange(rows), CELLS
     while len(todo):
         place = np.full(rows, -1)
         place[todo] = np.arange(len(todo))
@@ -122,10 +125,16 @@ def likeness(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.nda
         for (digests, row), sign in ((one, 1), (other, -1)):
             own = place[row] >= 0
             sketches.add(digests[own], place[row[own]], sign)
-        found, whole = sketches.peel()
-        differ[todo[whole]] = found[whole]
+        digest, row, side, whole = sketches.peel()
+        recovered.append((digest[whole[row]], todo[row[whole[row]]], side[whole[row]]))
         todo, cells = todo[~whole], cells * GROWTH
-    return 1 - differ / np.maximum(total, 1)
+    return tuple(map(np.concatenate, zip(*recovered))) if recovered else (np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
+
+
+def likeness(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], rows: int) -> np.ndarray:
+    """Share of paragraphs that two versions have in common, for many pairs at once."""
+    total = np.bincount(one[1], minlength=rows) + np.bincount(other[1], minlength=rows)
+    return 1 - np.bincount(differing_digests(one, other, rows)[1], minlength=rows) / np.maximum(total, 1)
 
 
 def _ranges(documents: DataFrame, n: int) -> DataFrame:

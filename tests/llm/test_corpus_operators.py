@@ -110,6 +110,11 @@ def test_sketches_recover_what_differs(prose):
         for k in range(3):
             left, right = set(x[0][x[1] == k]), set(y[0][y[1] == k])
             assert got[k] == pytest.approx(1 - len(left ^ right) / (len(left) + len(right)))
+    digests, pair, side = text_fingerprints.differing_digests(a, b, 3)
+    for k in range(3):
+        left, right = set(a[0][a[1] == k]), set(b[0][b[1] == k])
+        assert set(digests[(pair == k) & (side == 1)]) == left - right
+        assert set(digests[(pair == k) & (side == -1)]) == right - left
 
 
 def test_neighbours_across_ranges(spark):
