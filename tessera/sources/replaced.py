@@ -16,27 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 NEXT, EARLIER = ".next-", ".earlier-"
 
 
-def _files(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path's class."""
+def path_and_files(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the class of its paths."""
     kind = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return kind(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), kind
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    fs, kind = _files(spark, old)
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, kind = path_and_files(spark, old)
     if not fs.rename(kind(old), kind(new)):
         raise OSError(f"could not rename {old} to {new}")
 
 
 def settle(spark: SparkSession, path: str) -> None:
     """Finish a replacement that was broken off after the old folder had been renamed."""
-    fs, kind = _files(spark, path)
+    fs, kind = path_and_files(spark, path)
     if fs.exists(kind(path)):
         return
     waiting = [s.getPath() for s in fs.globStatus(kind(f"{path}{NEXT}*")) or [] if fs.exists(kind(s.getPath(), "_SUCCESS"))]
     if waiting and fs.globStatus(kind(f"{path}{EARLIER}*")):
         latest = max(waiting, key=lambda p: fs.getFileStatus(kind(p, "_SUCCESS")).getModificationTime())
-        _rename(spark, latest.toString(), path)
+        rename(spark, latest.toString(), path)
 
 
 def replace_csv(df: DataFrame, path: str, options: dict[str, str]) -> None:
@@ -44,7 +44,7 @@ def replace_csv(df: DataFrame, path: str, options: dict[str, str]) -> None:
     spark, run = df.sparkSession, uuid.uuid4().hex
     settle(spark, path)
     df.write.mode("errorifexists").options(**options).csv(f"{path}{NEXT}{run}")
-    fs, kind = _files(spark, path)
+    fs, kind = path_and_files(spark, path)
     if fs.exists(kind(path)):
-        _rename(spark, path, f"{path}{EARLIER}{run}")
-    _rename(spark, f"{path}{NEXT}{run}", path)
+        rename(spark, path, f"{path}{EARLIER}{run}")
+    rename(spark, f"{path}{NEXT}{run}", path)

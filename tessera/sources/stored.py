@@ -3,9 +3,14 @@
 A stored table is a Parquet folder partitioned by a hash bucket of one key column
 (``_bucket = pmod(xxhash64(key), n_buckets)``).  Every change -- an update, a delete, a
 merge of a new batch -- rewrites only the buckets it touches: the new contents of those
-buckets are computed, written to the checkpoint folder with ``checkpoint()`` (which
-cuts their lineage to the files about to be replaced), and then written back with
-dynamic partition overwrite, which swaps exactly those bucket folders.
+buckets are computed and stored in a folder beside the table, which cuts their lineage to
+the files about to be replaced, and then written back with dynamic partition overwrite,
+which swaps exactly those bucket folders.
+
+Spark deletes a bucket's old folder before the new one takes its place.  Where a job is lost
+in between, the stored contents are still there, and the next reader or writer puts them in
+place again.  A table has one writer at a time.  Contents that are in place stay in their
+folder, renamed, for the table's owner to remove.
 
 The list of touched buckets is at most ``n_buckets`` integers, so collecting it to the
 driver is bounded.  Writes use the ``rebalance`` hint, so adaptive execution splits a
@@ -14,13 +19,15 @@ bucket holding a large share of rows across several writer tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from .replaced import NEXT, path_and_files, rename
 
 BUCKET = "_bucket"
+APPLIED = ".applied-"
 DEFAULT_BUCKETS = 64
 
 
@@ -40,23 +47,16 @@ def with_bucket(df: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> Da
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, asked of the Hadoop file system of its path."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-    except AttributeError:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
+    """Whether a stored table exists, asked of the Hadoop file system of its path."""
+    finish_replacement(spark, path)
+    fs, kind = path_and_files(spark, path)
+    return fs.exists(kind(path))
 
 
 def read_stored(spark: SparkSession, path: str, buckets: list[int] | None = None,
                 keep_bucket: bool = False) -> DataFrame:
     """Read a stored table, optionally only some buckets (pruned at the folder level)."""
+    finish_replacement(spark, path)
     df = spark.read.parquet(path)
     if buckets is not None:
         df = df.where(F.col(BUCKET).isin(buckets))
@@ -89,11 +89,19 @@ def touched_buckets(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
 
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put complete new contents in place that a lost job left beside the table."""
+    fs, kind = path_and_files(spark, path)
+    for found in fs.globStatus(kind(f"{path}{NEXT}*/_SUCCESS")) or []:
+        waiting = found.getPath().getParent().toString()
+        write_stored(spark.read.parquet(waiting), path, mode="overwrite")
+        rename(spark, waiting, APPLIED.join(waiting.rsplit(NEXT, 1)))
+
+
 def replace_buckets(new_contents: DataFrame, path: str) -> None:
     """Replace the buckets present in ``new_contents`` (which may read ``path``)."""
-    checkpoint_root(new_contents.sparkSession)
-    materialised = new_contents.checkpoint(eager=True)
-    write_stored(materialised, path, mode="overwrite")
+    new_contents.write.parquet(f"{path}{NEXT}{uuid.uuid4().hex}")
+    finish_replacement(new_contents.sparkSession, path)
 
 
 def append_stored(df: DataFrame, path: str) -> None:

@@ -144,7 +144,7 @@ def test_exports_are_replaced_and_read_back_whole(spark, work_dir):
 
 
 def test_a_crash_leaves_the_old_or_the_new_contents(spark, work_dir, monkeypatch):
-    path, rename = f"{work_dir}/names", replaced._rename
+    path, rename = f"{work_dir}/names", replaced.rename
     for value, stop_at, left in (("a", None, "a"), ("b", 0, "a"), ("c", 1, "c"), ("d", None, "d")):
         done = []
 
@@ -154,10 +154,10 @@ def test_a_crash_leaves_the_old_or_the_new_contents(spark, work_dir, monkeypatch
             done.append(args)
             rename(*args)
 
-        monkeypatch.setattr(replaced, "_rename", stopping)
+        monkeypatch.setattr(replaced, "rename", stopping)
         try:
             replaced.replace_csv(spark.createDataFrame([(value,)], "name string"), path, postings.CSV_OPTIONS)
         except KeyboardInterrupt:
             pass
-        monkeypatch.setattr(replaced, "_rename", rename)
+        monkeypatch.setattr(replaced, "rename", rename)
         assert [r.name for r in postings.read_csv(spark, path, ["name"]).collect()] == [left]

@@ -1,5 +1,7 @@
 """In-place updates, deletes and batch merges of stored tables, and the streams."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,24 @@ def test_delete_in_place_then_rerun_deletes_nothing(spark, work_dir):
     assert housing_store.delete_duplicate_sales(spark, path) == 0
 
 
+def test_a_replacement_lost_between_delete_and_move_is_finished(spark, work_dir, monkeypatch):
+    path, write = f"{work_dir}/sales", stored.write_stored
+    stage(spark, path)
+
+    def lost(df, path, mode):
+        for bucket in stored.touched_buckets(df):
+            shutil.rmtree(f"{path}/{stored.BUCKET}={bucket}")
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(stored, "write_stored", lost)
+    with pytest.raises(RuntimeError, match="lost"):
+        housing_store.update_property_address(spark, path)
+    monkeypatch.setattr(stored, "write_stored", write)
+    expected = rows_of(housing.fill_property_address(read_table(spark, data_dir("odd"), "housing")))
+    assert rows_of(stored.read_stored(spark, path)) == expected
+    assert housing_store.update_property_address(spark, path) == 0
+
+
 def test_merge_batches_equal_a_full_clean(spark, work_dir):
     source = read_table(spark, data_dir("odd"), "housing")
     bounds = source.select(F.percentile_approx("unique_id", [0.3, 0.7], 10000)).first()[0]
