@@ -3,7 +3,8 @@
 A text is cut into sentences, each is normalised (lower case, letters and digits only)
 and looked up among known licence sentences.  The sequence of identifiers found this way
 is then matched against ordered licence rules: a licence is present where all its
-sentences follow each other.  A longer rule wins over a shorter one at the same place.
+sentences follow each other, with no more than a few unknown ones (list numbers, names)
+between two of them.  A longer rule wins over a shorter one at the same place.
 
 Notices in source comments are found too: marks at the start of a line drop out, and a
 line of marks only ends a sentence like a blank one.  One-line notices may follow a line
@@ -29,6 +30,16 @@ _BSD = (
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
 _NO_ENDORSEMENT = "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License{} as published by the Free Software Foundation{}"
+_LATER = " either version {} of the License, or (at your option) any later version."
+
+#: Licences that a line "SPDX-License-Identifier: ..." may name.
+SPDX_IDENTIFIERS = (
+    "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "CC-BY-4.0",
+    "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+)
+
 #: Rules in order: licence identifier, and the sentences that state it.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", (
@@ -37,10 +48,17 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", (
         "Licensed under the Apache License, Version 2.0 (the \"License\");",
         "you may not use this file except in compliance with the License.")),
-    ("GPL-3.0-or-later", (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",)),
-    ("GPL-2.0-or-later", (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",)),
+    ("Apache-2.0", ("Apache License", "Version 2.0, January 2004")),
+    ("GPL-3.0-or-later", (_GNU.format("", "", "," + _LATER.format(3)),)),
+    ("GPL-2.0-or-later", (_GNU.format("", "", ";" + _LATER.format(2)),)),
+    ("GPL-2.0-only", (_GNU.format("", "", "; version 2 of the License."),)),
+    ("GPL-2.0-only", (_GNU.format("", " version 2", "."),)),
+    ("LGPL-3.0-or-later", (_GNU.format("Lesser ", "", "," + _LATER.format(3)),)),
+    ("LGPL-2.1-or-later", (_GNU.format("Lesser ", "", ";" + _LATER.format("2.1")),)),
+    ("AGPL-3.0-or-later", (_GNU.format("Affero ", "", "," + _LATER.format(3)),)),
+    ("ISC", ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",)),
+    ("ISC", ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",)),
+    ("Unlicense", ("This is free and unencumbered software released into the public domain.",)),
     ("BSD-4-Clause", (*_BSD, "All advertising materials mentioning features or use of this software must display the following acknowledgement:", _NO_ENDORSEMENT)),
     ("BSD-3-Clause", (*_BSD, _NO_ENDORSEMENT)),
     ("BSD-2-Clause", _BSD),
@@ -48,17 +66,17 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",)),
     ("MIT", ("Released under the MIT License.",)),
     ("MIT", ("Licensed under the MIT License.",)),
-    ("MIT", ("SPDX-License-Identifier: MIT",)),
     ("Apache-2.0", ("Licensed under the Apache License, Version 2.0.",)),
-    ("Apache-2.0", ("SPDX-License-Identifier: Apache-2.0",)),
     ("GPL-3.0-only", ("This work is licensed under the GNU General Public License, version 3.",)),
-    ("GPL-3.0-only", ("SPDX-License-Identifier: GPL-3.0-only",)),
     ("CC-BY-NC-4.0", ("Licensed under CC BY-NC 4.0.",)),
     ("CC-BY-SA-4.0", ("Licensed under CC BY-SA 4.0.",)),
     ("CC-BY-4.0", ("Licensed under CC BY 4.0.",)),
     ("CC0-1.0", ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",)),
     ("LicenseRef-all-rights-reserved", ("All rights reserved.",)),
+    *((name, (f"SPDX-License-Identifier: {name}",)) for name in SPDX_IDENTIFIERS),
 )
+#: Unknown sentences that may stand between two sentences of a licence.
+MOST_BETWEEN = 3
 #: A sentence ends at . ! ? : or ; before white space, and at a line without letters or digits.
 SENTENCE_BREAK = r"(?<=[.!?:;])\s+|\n[^A-Za-z0-9\n]*\n"
 #: A line that names the holder of the copyright is a sentence of its own.
@@ -98,16 +116,17 @@ def with_licenses(documents: DataFrame, rules=RULES) -> DataFrame:
         return F.array_join(F.transform(F.split(part, r"\n"), look_up), "")
 
     sentences = F.split(F.regexp_replace("text", COPYRIGHT_LINE, "$1\n\n"), SENTENCE_BREAK)
-    sequence = F.array_join(F.transform(sentences, lambda s: F.coalesce(look_up(s), line_by_line(s))), "")
+    # an unknown sentence leaves a dash
+    sequence = F.array_join(F.transform(sentences, lambda s: F.coalesce(look_up(s), F.regexp_replace(line_by_line(s), "^$", "-"))), "")
 
     patterns: dict[str, str] = {}
     for name, phrases in rules:
         patterns.setdefault(_sequence(phrases, known), name)
     longest_first = sorted(patterns, key=lambda p: -p.count("<"))
-    either = F.lit("(" + "|".join(longest_first) + ")")
+    either = F.lit("(" + "|".join(p.replace("><", f">-{{0,{MOST_BETWEEN}}}<") for p in longest_first) + ")")
     hits = F.regexp_extract_all(sequence, either, F.lit(1))
     names = F.create_map(*[F.lit(x) for pair in patterns.items() for x in pair])
-    licenses = F.array_distinct(F.transform(hits, lambda h: names[h]))
+    licenses = F.array_distinct(F.transform(hits, lambda h: names[F.translate(h, "-", "")]))
     return documents.drop("licenses").withColumn("licenses", F.coalesce(licenses, F.array().cast("array<string>")))
 
 

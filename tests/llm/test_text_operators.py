@@ -65,6 +65,21 @@ def test_licence_notices_in_source_comments(spark):
     assert [r.licenses for r in got] == [["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["MIT"], [reserved, "BSD-2-Clause"], [reserved, "BSD-3-Clause"], ["MIT"]]
 
 
+@pytest.mark.parametrize("notice,expected", [
+    *((f"// SPDX-License-Identifier: {name}\nint x", [name]) for name in ("BSD-3-Clause", "GPL-2.0-or-later", "AGPL-3.0-only")),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+     "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+     " version 2 as\npublished by the Free Software Foundation.", ["GPL-2.0-only"]),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free", ["Unlicense"]),
+    ("    Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\n TERMS", ["Apache-2.0"]),
+    ("\n\n".join(license_rules.RULES[0][1]), ["MIT"]),
+    ("\n\n".join([license_rules.RULES[0][1][0], "Some words of another text. " * 100, license_rules.RULES[0][1][1]]), []),
+])
+def test_licence_notices(spark, notice, expected):
+    assert license_rules.with_licenses(spark.createDataFrame([(notice,)], "text string")).first().licenses == expected
+
+
 def test_insults_are_learnt_and_clean_texts_left_alone(spark, prose):
     # "grobnik" and "zalfer" are insults made up for this test
     rows = [(prose(60, k) + (" grobnik " + prose(20, -k) + " zalfer " + prose(5, k) if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
