@@ -47,6 +47,8 @@ WIDTH = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 16, 4
 WORDS = byte_codes()
+#: Texts worked on at once; a worker needs some 50 times as much memory.
+BLOCK_BYTES = 1 << 18
 
 #: A shingle's hash has 48 bits; the 16 above them hold its text's number in a block.
 _HASH_BITS, _MASK = np.uint64(48), np.uint64((1 << 48) - 1)
@@ -71,7 +73,7 @@ def _sketch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts = np.zeros(1 << _SKETCH_BITS, np.int64)
     for batch in batches:
         data, offsets = text_buffers(batch.column(0))
-        for lo, hi in row_blocks(offsets):
+        for lo, hi in row_blocks(offsets, BLOCK_BYTES):
             runs, _, _ = _weighted_shingles(data, offsets[lo:hi + 1])
             counts += np.bincount((runs >> np.uint64(48 - _SKETCH_BITS)).astype(np.int64), minlength=len(counts))
     if counts.any():
@@ -183,7 +185,7 @@ def _signatures(texts: DataFrame, weights) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = text_buffers(batch.column(1))
-            for lo, hi in row_blocks(offsets):
+            for lo, hi in row_blocks(offsets, BLOCK_BYTES):
                 runs, row, times = _weighted_shingles(data, offsets[lo:hi + 1])
                 if not len(runs):
                     continue
@@ -214,7 +216,7 @@ def _similar(pairs: DataFrame, weights) -> DataFrame:
         for batch in batches:
             (data_a, rows_a), (data_b, rows_b) = text_buffers(batch.column("text_a")), text_buffers(batch.column("text_b"))
             alike = []
-            for lo, hi in row_blocks(rows_a + rows_b):
+            for lo, hi in row_blocks(rows_a + rows_b, BLOCK_BYTES):
                 sides = [_weighted_shingles(d, r[lo:hi + 1]) for d, r in ((data_a, rows_a), (data_b, rows_b))]
                 keys = np.concatenate([(row.astype(np.uint64) << _HASH_BITS) | runs for runs, row, _ in sides])
                 times = np.concatenate([t for *_, t in sides])
@@ -267,7 +269,7 @@ def _rare_shingles(texts: DataFrame, weights) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column("text"))
-            for lo, hi in row_blocks(offsets):
+            for lo, hi in row_blocks(offsets, BLOCK_BYTES):
                 runs, row, times = _weighted_shingles(data, offsets[lo:hi + 1])
                 order = np.lexsort((runs, weights.value.commonness(runs), row))
                 runs, row, times = runs[order], row[order], times[order].astype(float)
