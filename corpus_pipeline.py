@@ -18,20 +18,34 @@ from tessera.llm.toxicity import THRESHOLD, labelled_texts, toxicity_of, train_t
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Let Spark send at most 2000 texts at once to Python, unless the session says otherwise.
+
+    Its own default of 10,000 rows is meant for numbers; whole texts fill the workers' memory.
+    """
+    if spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, "2000")
+
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that read like those labelled toxic."""
+    _in_small_batches(spark)
     model = train_toxicity(labelled_texts(documents, read_table(spark, data_dir, "labels")))
     return documents.where(toxicity_of(documents, model)["score"] < THRESHOLD)
 
 
 def drop_unknown_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents without letters, and those that fit none of the known languages."""
+    _in_small_batches(spark)
     return documents.where(~language_of(documents, train_languages(documents))["rejected"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _in_small_batches(spark)
     return drop_near_duplicates(documents)
 
 
@@ -42,6 +56,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Place all token pieces in sequences of fixed length."""
+    _in_small_batches(spark)
     return packed_documents(documents, tokenizer_path())
 
 
