@@ -10,10 +10,14 @@ from __future__ import annotations
 import numpy as np
 
 
+#: Choices for the number of low bits, with the type that holds them.
+_LOW = ((8, np.uint8), (16, np.uint16), (32, np.uint32), (48, np.uint64))
+
+
 def encode(values: np.ndarray, limit: int, name: str) -> dict[str, np.ndarray]:
     """Arrays that hold the ascending ``values``, all below ``limit``."""
     ideal = np.log2(max(limit, 1) / max(len(values), 1)) if limit > len(values) else 0
-    low_bits, kind = next((b, k) for b, k in ((8, np.uint8), (16, np.uint16), (32, np.uint32)) if ideal <= b or b == 32)
+    low_bits, kind = next((b, k) for b, k in _LOW if ideal <= b or b == 48)
     values = values.astype(np.uint64)
     places = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(len(values))
     bits = np.zeros((len(values) + (limit >> low_bits) + 2 + 63) // 64 * 64, np.uint8)
@@ -45,7 +49,7 @@ class EliasFano:
 
     def __init__(self, arrays: dict[str, np.ndarray], name: str):
         self.low, self.high = arrays[f"{name}_low"], arrays[f"{name}_high"]
-        self.low_bits = np.uint64(8 * self.low.dtype.itemsize)
+        self.low_bits = np.uint64(min(8 * self.low.dtype.itemsize, 48))
         self.ones = arrays[f"{name}_ones"].astype(np.int64)
         self.zeros = 64 * np.arange(len(self.ones)) - self.ones
 

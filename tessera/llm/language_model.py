@@ -29,7 +29,7 @@ from ..session import new_work_dir
 from ..sources.tables import read_table
 from .elias_fano import EliasFano, encode, find_between
 from .holdout import id_remainder
-from .word_hashes import byte_codes, mix64, row_blocks, row_sums, text_buffers, word_hashes
+from .word_hashes import byte_codes, mix64, row_blocks, text_buffers, word_hashes
 
 WORDS = byte_codes(fold_case=True)
 END = mix64(np.array([0xE4D], np.uint64))[0]
@@ -38,13 +38,11 @@ DISCOUNT = 0.75
 CODES = 10.0 ** np.linspace(-9, 0, 256)
 SCORE_BLOCK = 2 << 20
 COUNT_BLOCK = 2_000_000
-#: Words are found by the upper 48 bits of their hash, which keep its order.
-_KEY_SHIFT = np.uint64(16)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of each text followed by an end token, and the texts' offsets."""
-    words, rows = word_hashes(data, offsets, WORDS)
+    words, rows = word_hashes(data, offsets, WORDS, digest_long=True)
     return np.insert(words, rows[1:], END), rows + np.arange(len(rows))
 
 
@@ -107,7 +105,7 @@ def _levels(rows: list[tuple[np.ndarray, ...]]) -> tuple[dict[str, np.ndarray],
     share = (times - DISCOUNT) / counts[context]
     pointers = np.searchsorted(context, np.arange(len(kinds) + 1))
     codes = np.rint((np.log10(share) + 9) / 9 * 255).clip(0, 255).astype(np.uint8)
-    return {**encode(kinds >> _KEY_SHIFT, 1 << 48, "words"), **encode(pointers, len(pairs) + 1, "pointers"),
+    return {**encode(kinds, 1 << 64, "words"), **encode(pointers, len(pairs) + 1, "pointers"),
             "counts": counts, "next": pairs.astype(np.uint32), "codes": codes}, counts
 
 
@@ -162,7 +160,7 @@ class LanguageModel:
         words, place = np.unique(tokens, return_inverse=True)
         count, start, end = (np.zeros(len(words), np.int64) for _ in range(3))
         for shard, part in self._shards(words):
-            at = shard.words.find(words[part] >> _KEY_SHIFT)
+            at = shard.words.find(words[part])
             own, at = np.flatnonzero(at >= 0) + part.start, at[at >= 0]
             count[own], start[own], end[own] = shard.counts[at], shard.pointers[at], shard.pointers[at + 1]
         unknown = np.clip(self.singles / max(self.tokens, 1), 1 / (self.tokens + 1), 0.5) if self.tokens else 1.0
@@ -227,13 +225,15 @@ def with_scores(documents: DataFrame, model: LanguageModel, keep: list[str]) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(0))
-            out = [np.zeros((0, 4))]
+            out = [np.zeros((4, 0))]
             for lo, hi in row_blocks(offsets, SCORE_BLOCK):
                 tokens, rows = _tokens(data, offsets[lo:hi + 1])
                 count, logs = model.log10_probs(tokens)
                 base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.kinds + 1)))
-                out.append(row_sums(np.stack([np.ones(len(tokens)), count > 0, base, logs], axis=1), rows))
-            n, known, base, score = np.concatenate(out).T
+                # every text has a token, and summing each by itself keeps a long one's digits
+                sums = [np.add.reduceat(x, rows[:-1]) for x in ((count > 0).astype(np.int64), base, logs)]
+                out.append(np.stack([np.diff(rows), *sums]))
+            n, known, base, score = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
                 names=[*batch.schema.names[1:], "n_tokens", "n_known", "base_score", "score"])

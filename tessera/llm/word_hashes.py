@@ -9,6 +9,7 @@ depends on the word alone, so it is the same on every machine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ import pyarrow as pa
 #: Bytes that end a word: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 BLOCK_BYTES = 1 << 20
+#: Sums over more bytes than this may be equal for different words made of the same bytes.
+LONG_WORD = 256
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -61,8 +64,12 @@ def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[
         lo = hi
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of some rows, and where each row's words start in them."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray,
+                digest_long: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of some rows, and where each row's words start in them.
+
+    With ``digest_long``, words of more than ``LONG_WORD`` bytes are told apart by a digest.
+    """
     code = codes[data[offsets[0]:offsets[-1]]]
     offsets = offsets - offsets[0]
     inside = code != 0
@@ -75,6 +82,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tup
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     place = np.arange(len(code)) - starts[np.cumsum(first) - 1]
     hashes = mix64(np.add.reduceat(code * _PLACE[place & 0xFFFF], starts))
+    if digest_long:
+        last = np.flatnonzero(inside & np.append(first[1:] | ~inside[1:], True))
+        for k in np.flatnonzero(last - starts >= LONG_WORD):
+            digest = blake2b(code[starts[k]:last[k] + 1], digest_size=8).digest()
+            hashes[k] = int.from_bytes(digest, "little")
     return hashes, np.searchsorted(starts, offsets)
 
 

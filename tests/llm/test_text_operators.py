@@ -121,6 +121,25 @@ def test_language_model_counts_and_sums_to_one(spark, prose):
     assert total == pytest.approx(1, abs=0.05)  # probabilities are stored in 8 bits
 
 
+def test_language_model_tells_all_words_apart_and_keeps_digits(spark):
+    # Made-up words: equal upper hash bits, the same blocks in another order, and two mirrored patterns.
+    pattern = "a"
+    for _ in range(11):
+        pattern += pattern.translate({97: 98, 98: 97})
+    mirrored = pattern.translate({97: 98, 98: 97})
+    texts = ["kikqqb", "ojsexa ojsexa", "a" * 65536 + "b", f"{'b' + 'a' * 65536} x", pattern, f"{mirrored} {mirrored}", "x y z " * 300_000, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    model = language_model.train_language_model(rows.where("id not in (1, 3)"), shards=2)
+    counts = Counter(w for k, t in enumerate(texts) if k not in (1, 3) for w in [*t.split(), None])
+    n, kinds = sum(counts.values()), len(counts)
+    assert (model.tokens, model.kinds) == (n, kinds)
+    for r in language_model.with_scores(rows, model, ["id"]).collect():
+        words = [*texts[r.id].split(), None]
+        assert (r.n_tokens, r.n_known) == (len(words), sum(counts[w] > 0 for w in words))
+        expected = math.fsum(math.log10((counts[w] + 0.5) / (n + 0.5 * (kinds + 1))) for w in words)
+        assert r.base_score == pytest.approx(expected, rel=1e-12)
+
+
 def test_url_rules_list_and_odd_urls(spark):
     urls = ["http://a.example.org/en/12", "http://EXAMPLE.org/es/x?q", "http://notexample.org/es/", "http://x.com/de/1", "http://x.net/p.html?a",
             "http://www.x.net/p/", "http://x.net/q", "no scheme", None, "http://x.com"]
