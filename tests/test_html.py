@@ -4,10 +4,11 @@ round trip of job cards and detail panes through Spark."""
 import html as htmllib
 import random
 
+import pyarrow as pa
 import pytest
 
 from expected import work_mode
-from tessera.operators import html_dom
+from tessera.operators import extract, html_dom
 from tessera.plans import postings, web
 
 
@@ -196,3 +197,11 @@ def test_per_card_age_option(spark):
     own = sorted(r.job_post_date for r in postings.job_listings(df, per_card=True).collect())
     assert shared == ["1 days"] * 3
     assert own == ["1 days", "2 days", "3 days"]
+
+
+def test_records_are_given_out_every_few_pages():
+    pages = pa.RecordBatch.from_pydict({"page_id": range(250), "html": [f"<a>{k}</a><a>x</a>" for k in range(250)]})
+    spec = extract.RecordSpec(fields=(extract.FieldSpec("text", ()),), record="a")
+    blocks = list(extract._extract_batches(iter([pages]), spec, ["page_id"], "html", None))
+    assert [b.num_rows for b in blocks] == [200, 200, 100]
+    assert [r["text"] for b in blocks for r in b.to_pylist()] == [t for k in range(250) for t in (str(k), "x")]
