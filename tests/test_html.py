@@ -1,6 +1,7 @@
 """HTML tree, selectors, rendered text and URL resolution, plus a render-then-extract
 round trip of job cards and detail panes through Spark."""
 
+import gc
 import html as htmllib
 import random
 
@@ -199,6 +200,12 @@ def test_per_card_age_option(spark):
     assert own == ["1 days", "2 days", "3 days"]
 
 
+def test_trees_are_freed_with_their_page():
+    gc.collect()
+    html_dom.parse("<div><p>one<p>two<ul><li>a<li>b</ul></div>")
+    assert gc.collect() == 0
+
+
 def test_records_are_given_out_every_few_pages():
     pages = pa.RecordBatch.from_pydict({"page_id": range(250), "html": [f"<a>{k}</a><a>x</a>" for k in range(250)]})
     spec = extract.RecordSpec(fields=(extract.FieldSpec("text", ()),), record="a")
