@@ -3,7 +3,7 @@
 The steps mirror how an analyst tidies the sales table: normalise sale dates, fill
 missing property addresses from other sales of the same parcel, split both addresses
 into parts, recode the sold-as-vacant flag, remove sales keyed more than once and drop
-the source columns.  ``clean_housing`` chains them in that order; the order matters,
+the source columns.  ``clean_housing`` chains them; dates and fills come before the removal,
 because the truncated date and the filled address both take part in duplicate keys.
 
 Every function takes and returns a DataFrame and leaves its input alone; other columns
@@ -222,14 +222,18 @@ def drop_unused_columns(df: DataFrame, cols=UNUSED_COLUMNS) -> DataFrame:
 
 
 def clean_housing(df: DataFrame) -> DataFrame:
-    """The whole clean-up in order: dates, fill, splits, recode, de-duplicate, drop."""
+    """The whole clean-up: dates, fill, recode, de-duplicate, splits, drop.
+
+    Removing duplicates shuffles every row, so the columns that are split from others are
+    added after it, and the tax district, which no step needs, is dropped before it."""
     return (
         df.transform(standardize_sale_date)
         .transform(fill_property_address)
-        .transform(split_property_address)
-        .transform(split_owner_address)
         .transform(recode_sold_as_vacant)
+        .transform(drop_unused_columns, ("tax_district",))
         .transform(deduplicate_sales)
+        .transform(split_property_address)
+        .transform(split_owner_address)
         .transform(drop_unused_columns)
     )
 

@@ -56,18 +56,30 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, raw_path: str, clea
     Sales are kept in a raw store (new ids appended once) so that a late donor address
     or a late copy of a sale can restate earlier rows.  The clean contents of every
     bucket the batch touches are recomputed from the raw store and replaced, so after
-    each batch the clean table equals ``clean_housing`` over all sales received, and
-    applying a batch again changes nothing.  Returns the number of buckets rewritten."""
+    each batch the clean table equals ``clean_housing`` over all sales received.  A batch
+    without new sales changes nothing, and nothing is rewritten for it unless an earlier
+    run was lost before its clean contents were stored.  Returns the number of buckets
+    rewritten."""
     incoming = stored.with_bucket(batch, KEY, n_buckets)
     buckets = stored.touched_buckets(incoming)
     if not buckets:
         return 0
+    stored.finish_replacement(spark, clean_path)
+    fresh = incoming
     if stored.exists(spark, raw_path):
         known = stored.read_stored(spark, raw_path, buckets, keep_bucket=True).select("unique_id", stored.BUCKET)
-        fresh = incoming.join(known, ["unique_id", stored.BUCKET], "left_anti")
+        # ids alone tell whether whole rows have to be compared with the raw store
+        n_fresh = incoming.select(*known.columns).join(known, known.columns, "left_anti").count()
+        if n_fresh == 0:
+            fresh = None
+        elif n_fresh < incoming.count():
+            fresh = incoming.join(known, known.columns, "left_anti")
+    if fresh is not None:
+        stored.append_stored(fresh, raw_path)
     else:
-        fresh = incoming
-    stored.append_stored(fresh, raw_path)
+        buckets = stored.stale_buckets(spark, clean_path, raw_path, buckets)
+        if not buckets:
+            return 0
     raw = stored.read_stored(spark, raw_path, buckets, keep_bucket=True)
     stored.replace_buckets(housing.clean_housing(raw), clean_path)
     return len(buckets)

@@ -104,5 +104,21 @@ def replace_buckets(new_contents: DataFrame, path: str) -> None:
     finish_replacement(new_contents.sparkSession, path)
 
 
+def stale_buckets(spark: SparkSession, path: str, source: str, buckets: list[int]) -> list[int]:
+    """Those of ``buckets`` that were not written to the table ``path`` after they were last
+    written to the table ``source``."""
+    fs, kind = path_and_files(spark, path)
+
+    def written(table: str) -> dict[str, int]:
+        times: dict[str, int] = {}
+        for file in fs.globStatus(kind(f"{table}/{BUCKET}=*/*.parquet")) or []:
+            name = file.getPath().getParent().getName()
+            times[name] = max(times.get(name, 0), file.getModificationTime())
+        return times
+
+    own, theirs = written(path), written(source)
+    return [k for k in buckets if own.get(f"{BUCKET}={k}", -1) <= theirs.get(f"{BUCKET}={k}", 0)]
+
+
 def append_stored(df: DataFrame, path: str) -> None:
     write_stored(df, path, mode="append")

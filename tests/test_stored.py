@@ -73,6 +73,29 @@ def test_merge_batches_equal_a_full_clean(spark, work_dir):
     assert rows_of(housing_store.read_clean(spark, clean)) == expected
 
 
+def test_merge_rewrites_nothing_for_known_sales_unless_a_run_was_lost(spark, work_dir, monkeypatch):
+    source = read_table(spark, data_dir("odd"), "housing")
+    raw, clean = f"{work_dir}/raw", f"{work_dir}/clean"
+    source = stored.with_bucket(source, "parcel_id", 4)
+    early, late = (source.where(f"unique_id % 2 = {k}").drop(stored.BUCKET) for k in (0, 1))
+    other = source.where(f"{stored.BUCKET} = 0").drop(stored.BUCKET).limit(1).withColumn("unique_id", F.lit(-1).cast("long"))
+    source = source.drop(stored.BUCKET).unionByName(other)
+    assert housing_store.merge_sales_batch(spark, early, raw, clean, n_buckets=4) == 4
+    assert housing_store.merge_sales_batch(spark, early, raw, clean, n_buckets=4) == 0
+
+    def lost(*args):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stored, "replace_buckets", lost)
+        with pytest.raises(RuntimeError, match="lost"):
+            housing_store.merge_sales_batch(spark, late, raw, clean, n_buckets=4)
+    assert housing_store.merge_sales_batch(spark, other, raw, clean, n_buckets=4) == 1
+    assert housing_store.merge_sales_batch(spark, late, raw, clean, n_buckets=4) == 3
+    assert rows_of(housing_store.read_clean(spark, clean)) == rows_of(housing.clean_housing(source))
+    assert housing_store.merge_sales_batch(spark, source, raw, clean, n_buckets=4) == 0
+
+
 def test_late_donor_fills_earlier_rows_and_late_copy_replaces(spark, work_dir):
     import datetime as dt
 
