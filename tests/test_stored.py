@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from tessera.plans import epidemic, housing, housing_store, vaccination_store
 from tessera.sources import stored
-from tessera.sources.tables import read_table
+from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming import jobs as streams
 
 
@@ -74,12 +74,14 @@ def test_merge_batches_equal_a_full_clean(spark, work_dir):
 
 
 def test_merge_rewrites_nothing_for_known_sales_unless_a_run_was_lost(spark, work_dir, monkeypatch):
-    source = read_table(spark, data_dir("odd"), "housing")
-    raw, clean = f"{work_dir}/raw", f"{work_dir}/clean"
+    source = spark.createDataFrame([], SCHEMAS["housing"]).unionByName(
+        spark.range(400).selectExpr("id unique_id", "concat('P', id % 90) parcel_id", "if(id % 3 = 0, null, concat(id % 90, ' Elm, X')) property_address",
+                                    "'1 Oak, Y, TN' owner_address", "double(id % 5) sale_price"), allowMissingColumns=True)
     source = stored.with_bucket(source, "parcel_id", 4)
     early, late = (source.where(f"unique_id % 2 = {k}").drop(stored.BUCKET) for k in (0, 1))
-    other = source.where(f"{stored.BUCKET} = 0").drop(stored.BUCKET).limit(1).withColumn("unique_id", F.lit(-1).cast("long"))
+    other = source.where(f"{stored.BUCKET} = 0").drop(stored.BUCKET).orderBy("unique_id").limit(1).withColumn("unique_id", F.lit(-1).cast("long"))
     source = source.drop(stored.BUCKET).unionByName(other)
+    raw, clean = f"{work_dir}/raw", f"{work_dir}/clean"
     assert housing_store.merge_sales_batch(spark, early, raw, clean, n_buckets=4) == 4
     assert housing_store.merge_sales_batch(spark, early, raw, clean, n_buckets=4) == 0
 
