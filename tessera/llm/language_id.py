@@ -180,7 +180,9 @@ def train_languages(labelled: DataFrame, max_rows: int = 2000, discount: float =
         return None
     languages = sorted(found["lang"].unique())
     model = _smoothed(languages, found["run"].to_numpy().view(np.uint64), np.searchsorted(languages, found["lang"]), found["n"].to_numpy(), discount)
-    seen = with_language(sample, model, ["lang"]).where("lang = lang_pred").select("lang", "entropy", "n_letters").toPandas()
+    # filtered here, as a filter in Spark would have each text judged twice, by two processes at once
+    seen = with_language(sample, model, ["lang"]).select("lang", "lang_pred", "entropy", "n_letters").toPandas()
+    seen = seen[seen["lang"] == seen["lang_pred"]]
     model.usual, model.spread = np.zeros(len(languages)), np.ones(len(languages))
     for k, name in enumerate(languages):
         own = seen[seen["lang"] == name]

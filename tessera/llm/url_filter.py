@@ -96,6 +96,9 @@ def maybe_listed(candidates: DataFrame, words: np.ndarray, blocks: int) -> DataF
                 found &= (word.view(np.uint64) >> (nine & np.uint64(63))) & np.uint64(1) == 1
             yield pd.Series(found)
 
+    # Spark repeats a deterministic filter on the other side of later joins; there all keys are
+    # listed, and a second Python process for each task would find out nothing
+    hit = hit.asNondeterministic()
     key_hash = F.xxhash64("key")
     return candidates.where(hit(F.pmod(key_hash, F.lit(blocks)), F.xxhash64(key_hash)))
 

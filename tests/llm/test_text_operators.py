@@ -184,3 +184,19 @@ def test_a_missing_file_of_the_language_model_is_an_error(spark, prose, tmp_path
     model.folder = str(tmp_path / "elsewhere")
     with pytest.raises(Exception, match="elsewhere"):
         language_model.with_scores(texts, model, []).collect()
+
+
+def test_language_training_judges_each_text_once(spark, monkeypatch):
+    texts = spark.createDataFrame([("the cat sat on the mat", "en"), ("le chat est sur la table", "fr")], "text string, lang string")
+    plans, to_pandas = [], type(texts).toPandas
+    monkeypatch.setattr(type(texts), "toPandas", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or to_pandas(df))
+    assert language_id.train_languages(texts).languages == ["en", "fr"]
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
+def test_only_candidates_are_looked_up_in_the_filter(spark):
+    keys = spark.range(5).withColumnRenamed("id", "key")
+    possible = url_filter.maybe_listed(spark.range(100).withColumnRenamed("id", "key"), *url_filter.bloom_filter(keys))
+    found = possible.join(keys, "key")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.key for r in found.collect()) == [*range(5)]
